@@ -1,0 +1,31 @@
+"""Evaluation jobs against independent SQL statements of the same results."""
+
+import pytest
+
+from cartwise.plans import evaluation as E
+from conftest import assert_same_rows, data_dir, duck
+
+CASES = [
+    (E.view_count_map, E.VIEW_COUNT_MAP_SQL),
+    (E.mean_average_precision, E.MEAN_AVERAGE_PRECISION_SQL),
+    (E.global_average_precision, E.GLOBAL_AVERAGE_PRECISION_SQL),
+    (E.threshold_metrics, E.THRESHOLD_METRICS_SQL),
+    (E.confusion_matrix, E.CONFUSION_MATRIX_SQL),
+    (E.metric_report, E.METRIC_REPORT_SQL),
+    (E.calibration_uniform, E.CALIBRATION_UNIFORM_SQL),
+    (E.precision_recall_curve, E.PRECISION_RECALL_CURVE_SQL),
+    (E.roc_auc, E.ROC_AUC_SQL),
+    (E.score_buckets, E.SCORE_BUCKETS_SQL),
+    (E.mean_score_by_segment, E.MEAN_SCORE_BY_SEGMENT_SQL),
+    (E.top_n_per_customer, E.TOP_N_PER_CUSTOMER_SQL),
+    (E.hit_rate_at_n, E.HIT_RATE_AT_N_SQL),
+    (E.hit_rate_by_segment, E.HIT_RATE_BY_SEGMENT_SQL),
+    (E.adjust_prior, E.ADJUST_PRIOR_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_matches_sql(spark, job, sql, sf):
+    folder = data_dir(sf)
+    assert_same_rows(job(spark, folder), duck(sql, folder))
