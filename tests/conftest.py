@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -53,7 +54,11 @@ def _norm(v):
     if isinstance(v, float):
         return v
     if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if type(v).__name__ == "Decimal":
         return float(v)
     return v
