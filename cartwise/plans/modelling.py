@@ -41,7 +41,7 @@ LABEL = "purchased"
 CV_SETTINGS = {"learning_rate": 0.1, "n_estimators": 20, "max_depth": 6, "subsample": 0.8}
 
 # Default search grid (parameter name -> values to draw from).
-DEFAULT_GRID = {"max_depth": [4, 6], "learning_rate": [0.1, 0.3], "n_estimators": [10, 20]}
+DEFAULT_GRID = {"max_depth": [4, 6], "learning_rate": [0.1, 0.3]}
 
 
 def _work_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -219,9 +219,13 @@ def _load_or_fit(spark, path: str, fit) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42, n_trees: int = 1000,
+def train_boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42, n_trees: int = 100,
                         learning_rate: float = 0.01, max_depth: int = 10, subsample: float = 0.8) -> DataFrame:
-    """Boosted trees on undersampled folds 1-2; scores of every fold-0 pair."""
+    """Boosted trees on undersampled folds 1-2; scores of every fold-0 pair.
+
+    Final settings except the tree count: a quicker hold-out fit (pass
+    n_trees=1000 for the full model).
+    """
     train, valid = _holdout_split(spark, data_dir, seed)
     cols = _feature_cols(train)
     train_s, valid_s = _prepare(train, [valid], cols)
@@ -245,7 +249,7 @@ def train_forest(spark: SparkSession, data_dir: str, seed: int = 42, num_trees:
     return tr.score(model, valid_s).select(*KEYS, "score")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, seed: int = 42, n_trees: int = 1000,
+def feature_importance(spark: SparkSession, data_dir: str, seed: int = 42, n_trees: int = 100,
                        learning_rate: float = 0.01, max_depth: int = 10, subsample: float = 0.8) -> DataFrame:
     """Splits per feature in the boosted model of train_boosted_trees."""
     train, valid = _holdout_split(spark, data_dir, seed)
