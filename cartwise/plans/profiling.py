@@ -312,7 +312,7 @@ CORRELATION_VARIABLES = ["views", *VIEW_COUNTERS, "purchased"]
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlations among per-pair view activity and the label (36 pairs)."""
+    """Pearson correlations among per-pair view activity and the label (28 pairs of 8 variables)."""
     t = load_tables(spark, data_dir)
     sums = t.product_views.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("views"),
                                              *[F.sum(c).alias(c) for c in VIEW_COUNTERS])

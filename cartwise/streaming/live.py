@@ -45,14 +45,26 @@ def latest_rows(spark: SparkSession, changelog: str, keys: list[str], schema: st
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def _file_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None) -> DataFrame:
-    """A stream over the table's Parquet files in `data_dir` (name.parquet, or
-    files inside a name.parquet folder), read in file order."""
-    reader = (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "false"))
+    """A stream over a table's Parquet files, read in file order.
+
+    The table is either a folder `name.parquet` of part files (new files are
+    picked up as they land) or a single file `name.parquet` in `data_dir`.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def view_count_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
