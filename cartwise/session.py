@@ -45,20 +45,22 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the running context first, then from `spark.checkpoint.dir`.
-    Jobs that write intermediate tables or keep stream state put them under
-    this folder, which on a cluster must be shared storage.
+    Taken from `spark.checkpoint.dir`, or else from the folder given to
+    `sparkContext.setCheckpointDir` (Spark adds a per-application subfolder;
+    its parent is the stable, shared location). Jobs put intermediate tables
+    and stream state under it, so a later application finds and resumes them.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.conf.get(CHECKPOINT_CONF, None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+        app_dir = spark.sparkContext.getCheckpointDir()
+        if app_dir:
+            root = app_dir.rstrip("/").rsplit("/", 1)[0]
     if not root:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a shared folder "
             "(or call sparkContext.setCheckpointDir) before running this job")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
