@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .customers import DEFAULT_KEPT_COUNTRIES, country_indicators, enrich_customers
 from .labels import DEFAULT_AS_OF, DEFAULT_CUTOFF, PAIR, history
 from .products import brand_embedding, days_on_site, relative_price
@@ -24,12 +25,41 @@ from .products import brand_embedding, days_on_site, relative_price
 LEVELS = ("productId", "productType", "brand")
 
 
+def enrich_history(history_rows: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """History rows with the bought product's attributes and the buyer's gender.
+
+    Every purchase lookup derives from this one table, so a fit joins history
+    to the catalogue and the customers once. `_in_catalogue` marks rows whose
+    product is known; `_female` is the buyer's isFemale as 0/1 (null if unknown).
+    """
+    attrs = products.select("productId", "productType", "brand", "onSale", F.lit(True).alias("_in_catalogue"))
+    people = customers.select("customerId", F.col("isFemale").cast("double").alias("_female"))
+    return history_rows.join(attrs, "productId", "left").join(people, "customerId", "left")
+
+
 def _with_product_attrs(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join type, brand and onSale of the bought product (null if unknown)."""
+    if "_in_catalogue" in purchases.columns:
+        return purchases
     attrs = products.select("productId", "productType", "brand", "onSale")
     return purchases.join(attrs, "productId", "left")
 
 
+def _catalogued(rows: DataFrame, products: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose product is in the catalogue, with the given product columns."""
+    if "_in_catalogue" in rows.columns:
+        return rows.filter(F.col("_in_catalogue").isNotNull())
+    return rows.join(products.select("productId", *cols), "productId", "inner")
+
+
+def _with_gender(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add `_female` (0/1, null for unknown customers or genders)."""
+    if "_female" in rows.columns:
+        return rows
+    return rows.join(customers.select("customerId", F.col("isFemale").cast("double").alias("_female")),
+                     "customerId", "left")
+
+
 def _levels_long(df: DataFrame, *keep: str) -> DataFrame:
     """One row per input row and level with a non-null value (as text)."""
     arr = F.array(*[F.struct(F.lit(lv).alias("level"), F.col(lv).cast("string").alias("value"))
@@ -89,9 +119,23 @@ def view_count_lookups(views: DataFrame, products: DataFrame) -> dict[str, DataF
     return {"pair": pairs, "type": by_type, "brand": by_brand}
 
 
-def attach_view_counts(pairs: DataFrame, views: DataFrame, products: DataFrame) -> DataFrame:
+def materialized_view_lookups(views: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The view lookups written once: pair counts first, then the type and
+    brand roll-ups from the written pair table."""
+    pairs = materialize(view_count_lookups(views, products)["pair"], "views-pair")
+    attrs = products.select("productId", "productType", "brand")
+    rolled = pairs.join(attrs, "productId", "inner")
+    by_type = (rolled.filter(F.col("productType").isNotNull()).groupBy("customerId", "productType")
+               .agg(F.sum("productId_viewCount").alias("productType_viewCount")))
+    by_brand = (rolled.filter(F.col("brand").isNotNull()).groupBy("customerId", "brand")
+                .agg(F.sum("productId_viewCount").alias("brand_viewCount")))
+    return {"pair": pairs, "type": materialize(by_type, "views-type"), "brand": materialize(by_brand, "views-brand")}
+
+
+def attach_view_counts(pairs: DataFrame, views: DataFrame, products: DataFrame,
+                       lookups: dict[str, DataFrame] | None = None) -> DataFrame:
     """Add the three view counts to label pairs; missing counts are 0."""
-    look = view_count_lookups(views, products)
+    look = lookups or view_count_lookups(views, products)
     attrs = products.select("productId", F.col("productType").alias("_type"), F.col("brand").alias("_brand"))
     out = (pairs.join(look["pair"], PAIR, "left")
            .join(attrs, "productId", "left")
@@ -104,10 +148,9 @@ def attach_view_counts(pairs: DataFrame, views: DataFrame, products: DataFrame)
 
 def brand_female_share(history_rows: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Per brand: mean isFemale over its history purchase rows (0 if none known)."""
-    rows = history_rows.join(products.select("productId", "brand"), "productId", "inner")
-    genders = customers.select("customerId", F.col("isFemale").cast("double").alias("_f"))
-    return (rows.join(genders, "customerId", "left").groupBy("brand")
-            .agg(F.coalesce(F.avg("_f"), F.lit(0.0)).alias("brand_purchasedByFemale")))
+    rows = _with_gender(_catalogued(history_rows, products, ["brand"]), customers)
+    return (rows.groupBy("brand")
+            .agg(F.coalesce(F.avg("_female"), F.lit(0.0)).alias("brand_purchasedByFemale")))
 
 
 def _z_across(df: DataFrame, value: str) -> DataFrame:
@@ -127,11 +170,9 @@ def type_profile(history_rows: DataFrame, products: DataFrame, customers: DataFr
     types = products.filter(F.col("productType").isNotNull()).groupBy("productType").agg(
         F.avg(F.col("price").cast("double")).alias("productTypePrice"))
     types = _z_across(types, "productTypePrice")
-    rows = history_rows.join(products.select("productId", "productType"), "productId", "inner")
-    genders = customers.filter(F.col("isFemale").isNotNull()).select(
-        "customerId", F.col("isFemale").cast("double").alias("_f"))
-    fem = (rows.join(genders, "customerId", "inner").groupBy("productType")
-           .agg(F.avg("_f").alias("productType_purchasedByFemale")))
+    rows = _with_gender(_catalogued(history_rows, products, ["productType"]), customers)
+    fem = (rows.filter(F.col("_female").isNotNull()).groupBy("productType")
+           .agg(F.avg("_female").alias("productType_purchasedByFemale")))
     fem = _z_across(fem, "productType_purchasedByFemale")
     return (types.join(fem, "productType", "left")
             .select("productType", "productTypePrice",
@@ -145,7 +186,7 @@ def customer_type_spend(history_rows: DataFrame, products: DataFrame, types: Dat
     Every history row of the pair carries the same value, so the mean equals
     it; it is attached once per distinct pair (0 where undefined).
     """
-    rows = history_rows.join(products.select("productId", "productType"), "productId", "inner")
+    rows = _catalogued(history_rows, products, ["productType"])
     pairs = rows.select("customerId", "productType").distinct()
     return (pairs.join(types.select("productType", "productTypePrice"), "productType", "left")
             .select("customerId", "productType",
@@ -182,6 +223,8 @@ class FeatureModel:
     totals: DataFrame
     affinity: DataFrame
     similarity: dict[str, DataFrame] = field(default_factory=dict)
+    view_lookups: dict[str, DataFrame] = field(default_factory=dict)
+    history: DataFrame | None = None
     kept_countries: tuple = DEFAULT_KEPT_COUNTRIES
     as_of: object = DEFAULT_AS_OF
 
@@ -197,6 +240,7 @@ class FeatureModel:
         other.training_labels = training_labels
         other.popularity = item_popularity(history_rows, self.products, self.customers,
                                            training_labels, self.n_customers)
+        other.popularity = materialize(other.popularity, "popularity")
         return other
 
     def feature_columns(self) -> list[str]:
@@ -214,7 +258,7 @@ class FeatureModel:
         prod = self.products.select("productId", "productType", "brand", "price", "onSale")
         ages = days_on_site(self.products, self.as_of)
         df = (people.join(prod, "productId", "left").join(ages, "productId", "left"))
-        df = attach_view_counts(df, self.views, self.products)
+        df = attach_view_counts(df, self.views, self.products, self.view_lookups or None)
         floor = math.log10(1.0 / max(self.n_customers, 1))
         for lv in LEVELS:
             pop = (self.popularity.filter(F.col("level") == lv)
@@ -248,12 +292,15 @@ class FeatureModel:
 
 def fit_features(customers: DataFrame, products: DataFrame, purchases: DataFrame, views: DataFrame,
                  training_labels: DataFrame, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF,
-                 similarity: bool = True, kept_countries=DEFAULT_KEPT_COUNTRIES) -> FeatureModel:
+                 similarity: bool = True, kept_countries=DEFAULT_KEPT_COUNTRIES,
+                 write_lookups: bool = True) -> FeatureModel:
     """Fit lookups on training label pairs and history purchases only.
 
     `products` and `purchases` are the cleaned tables (prices in pence).
     """
     hist = history(purchases, cutoff)
+    if write_lookups:
+        hist = materialize(enrich_history(hist, products, customers), "history")
     n_customers = customers.count()
     model = FeatureModel(
         products=products, customers=customers, training_labels=training_labels, views=views,
@@ -261,9 +308,9 @@ def fit_features(customers: DataFrame, products: DataFrame, purchases: DataFrame
         popularity=item_popularity(hist, products, customers, training_labels, n_customers),
         totals=customer_totals(hist, products),
         affinity=customer_affinity(hist, products),
-        kept_countries=tuple(kept_countries), as_of=as_of)
+        kept_countries=tuple(kept_countries), as_of=as_of, history=hist)
     if similarity:
-        types = type_profile(hist, products, customers)
+        types = materialize(type_profile(hist, products, customers), "type-profile")
         model.similarity = {
             "spend": customer_type_spend(hist, products, types),
             "types": types,
@@ -271,4 +318,13 @@ def fit_features(customers: DataFrame, products: DataFrame, purchases: DataFrame
             "female": brand_female_share(hist, products, customers),
             "embedding": brand_embedding(products),
         }
+    if write_lookups:
+        # Each lookup is written once to the checkpoint folder: every later
+        # transform (train, predict, each fold) scans it instead of re-deriving
+        # it from purchases, views and the catalogue, and lineage stays short.
+        model.popularity = materialize(model.popularity, "popularity")
+        model.totals = materialize(model.totals, "totals")
+        model.affinity = materialize(model.affinity, "affinity")
+        model.view_lookups = materialized_view_lookups(views, products)
+        model.similarity = {k: materialize(v, k) for k, v in model.similarity.items()}
     return model

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .cleaning import epoch_micros
 
 MICROS_PER_DAY = 86_400_000_000
@@ -59,10 +60,10 @@ def product_types(products: DataFrame) -> list[str]:
             .filter(F.col("productType").isNotNull()).orderBy("productType").collect()]
 
 
-def brand_catalogue_profile(products: DataFrame) -> DataFrame:
+def brand_catalogue_profile(products: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Per (brand, productType): the brand's share of products in the type and
     the median within-type price z-score; absent combinations get 0."""
-    types = product_types(products)
+    types = product_types(products) if types is None else types
     z = zscore_within(products, "price", "productType", "z").filter(F.col("z").isNotNull())
     cells = z.groupBy("brand", "productType").agg(F.count(F.lit(1)).alias("_n"),
                                                   F.median("z").alias("_med"))
@@ -100,7 +101,7 @@ def brand_vectors(products: DataFrame) -> tuple[DataFrame, int]:
     stays narrow whatever the number of types.
     """
     types = product_types(products)
-    profile = brand_catalogue_profile(products)
+    profile = brand_catalogue_profile(products, types)
     index = F.array(*[F.lit(t) for t in types])
     cells = profile.groupBy("brand").agg(F.map_from_entries(F.collect_list(
         F.struct("productType", F.struct("share", "median_z")))).alias("_m"))
@@ -117,19 +118,19 @@ def brand_embedding(products: DataFrame, n_components: int = 5) -> DataFrame:
     loadings reach the driver. One row per brand, bounded by the catalogue.
     """
     from pyspark.ml.feature import PCA
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
 
     vectors, dims = brand_vectors(products)
-    vectors = vectors.checkpoint()
+    vectors = materialize(vectors, "brand-vectors")
     if dims == 0:
         return vectors.select("brand", *[F.lit(0.0).alias(f"brand_pca_{i}") for i in range(n_components)])
-    means = vectors.select(F.posexplode("x").alias("i", "v")).groupBy("i").agg(F.avg("v").alias("m")) \
-        .orderBy("i").collect()
-    mean_arr = F.array(*[F.lit(float(r["m"])) for r in means])
+    stats = vectors.select(Summarizer.metrics("mean", "count").summary(array_to_vector("x")).alias("s")).first()["s"]
+    mean_arr = F.array(*[F.lit(float(m)) for m in stats["mean"].toArray()])
     centred = vectors.select("brand", F.zip_with("x", mean_arr, lambda a, b: a - b).alias("c"))
     k = min(n_components, dims)
     comps: list = [None] * n_components
-    if vectors.count() >= 2:
+    if stats["count"] >= 2:
         model = PCA(k=k, inputCol="v", outputCol="p").fit(centred.select(array_to_vector("c").alias("v")))
         comps = _oriented_components(model.pc, k, list(model.explainedVariance)) + [None] * (n_components - k)
     out = []

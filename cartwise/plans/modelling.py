@@ -93,7 +93,7 @@ def fold_features(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: in
                                    similarity=similarity)
             model = base
         else:
-            model = base.refit(train_labels, history(purchases))
+            model = base.refit(train_labels, base.history)
         model.transform(train_labels).write.mode("overwrite").parquet(train_path)
         model.transform(valid_labels).write.mode("overwrite").parquet(valid_path)
     return spark.read.parquet(root)
@@ -108,15 +108,39 @@ def _prepare(train: DataFrame, others: list[DataFrame], cols: list[str]):
     return [tr.as_numeric(tr.apply_standardise(d, stats), cols) for d in [train, *others]]
 
 
+def resample(df: DataFrame, method: str, features: list[str], seed: int) -> DataFrame:
+    """Rebalance training rows: 'under', 'over', 'smote', 'tomek' or 'none'."""
+    if method == "under":
+        return rs.undersample(df, LABEL, KEYS, seed)
+    if method == "over":
+        return rs.oversample(df, LABEL, KEYS, seed)
+    if method == "smote":
+        return nb.smote(df, features, LABEL, KEYS, seed)
+    if method == "tomek":
+        return nb.tomek_links(df, features, LABEL, KEYS, seed)
+    if method == "none":
+        return df
+    raise ValueError(f"unknown resampler {method}")
+
+
+def fit_model(train: DataFrame, features: list[str], estimator: str, seed: int, params: dict):
+    """Fit 'gbt' (boosted trees) or 'forest' (random forest) on prepared rows."""
+    if estimator == "gbt":
+        return tr.train_boosted_trees(train, features, LABEL, seed=seed, **{**CV_SETTINGS, **params})
+    if estimator == "forest":
+        return tr.train_forest(train, features, LABEL, seed=seed, **params)
+    raise ValueError(f"unknown estimator {estimator}")
+
+
 def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = 42,
-                   params: dict | None = None, timings: list | None = None) -> DataFrame:
-    """Per fold: standardise, undersample the training side, fit, score both sides.
+                   params: dict | None = None, timings: list | None = None, estimator: str = "gbt",
+                   resampler: str = "under") -> DataFrame:
+    """Per fold: standardise, resample the training side, fit, score both sides.
 
     Returns (fold, split, metric, value) for the seven metrics; elapsed seconds
     per fold are logged and appended to `timings` when given.
     """
     store = fold_features(spark, data_dir, n_folds, seed)
-    settings = {**CV_SETTINGS, **(params or {})}
     results = []
     for k in range(n_folds):
         start = time.time()
@@ -124,8 +148,8 @@ def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: i
         valid = store.filter((F.col("fold") == k) & (F.col("role") == "valid")).drop("fold", "role")
         cols = _feature_cols(train)
         train_s, valid_s = _prepare(train, [valid], cols)
-        balanced = rs.undersample(train_s, LABEL, KEYS, seed + k)
-        model = tr.train_boosted_trees(balanced, cols, LABEL, seed=seed, **settings)
+        balanced = resample(train_s, resampler, cols, seed + k)
+        model = fit_model(balanced, cols, estimator, seed, params or {})
         scored = (tr.score(model, balanced).withColumn("split", F.lit("train"))
                   .unionByName(tr.score(model, valid_s).withColumn("split", F.lit("valid"))))
         metrics = ev.metric_report(scored.withColumnRenamed(LABEL, "label"))
@@ -190,6 +214,26 @@ def _has_parts(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def compare_resamplers(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = 42,
+                       resamplers=("none", "under", "over", "smote")) -> DataFrame:
+    """Cross-validated metrics of the boosted model for each way of rebalancing.
+
+    One row per (resampler, split, metric): the mean over folds, so the
+    rebalancing choices can be compared side by side.
+    """
+    parts = [cross_validate(spark, data_dir, n_folds, seed, resampler=r).withColumn("resampler", F.lit(r))
+             for r in resamplers]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return stack_results(out, ["resampler"])
+
+
+def stack_results(results: DataFrame, run_cols: list[str]) -> DataFrame:
+    """Fold-mean of every (run, split, metric) of long-form fold results."""
+    return results.groupBy(*run_cols, "split", "metric").agg(F.avg("value").alias("value"))
+
+
 def leaderboard(ledger: DataFrame) -> DataFrame:
     """Rank runs by validation mAP (ties: earlier run first)."""
     from pyspark.sql import Window

@@ -67,3 +67,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/cartwise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "table"):
+    """Write df once as Parquet under the checkpoint root and read it back.
+
+    Cuts lineage like `checkpoint()`, but in one job and with columnar files
+    whose sizes the optimizer can see (for join planning).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

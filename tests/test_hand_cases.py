@@ -152,3 +152,19 @@ def test_daily_calendar_and_rolling(spark):
 def test_to_pence_exact(spark):
     df = spark.createDataFrame([(Decimal("19.99"),), (Decimal("0.29"),), (None,)], "p decimal(12,2)")
     assert [r[0] for r in df.select(to_pence(F.col("p"))).collect()] == [1999, 29, None]
+
+
+def test_raw_csv_reads_with_declared_schema(spark, tmp_path):
+    # A made-up export: flags as 0/1 and true/false, \N for a missing date, columns out of order.
+    text = ("productId,price,brand,productType,onSale,dateOnSite\n"
+            "1,19.99,a,t,1,2025-01-02 10:00:00.123\n"
+            "2,0.00,b,t,false,\\N\n")
+    path = tmp_path / "products.txt"
+    path.write_text(text)
+    from cartwise.sources.tables import SCHEMAS, read_csv_table
+    df = read_csv_table(spark, str(path), "products")
+    assert df.schema == SCHEMAS["products"]
+    rows = sorted(df.collect())
+    assert rows[0]["onSale"] is True and rows[1]["onSale"] is False
+    assert rows[0]["dateOnSite"] == dt.datetime(2025, 1, 2, 10, 0, 0, 123000) and rows[1]["dateOnSite"] is None
+    assert rows[0]["price"] == Decimal("19.99")
