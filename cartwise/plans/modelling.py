@@ -29,6 +29,7 @@ from ..operators.labels import history
 from ..session import checkpoint_root, scratch_path
 from ..sources.export import read_predictions, write_predictions
 from ..sources.staging import is_complete, read_staged, stage_tables
+from ..sources.versioned import exists, latest_version, new_version_path, read_latest, write_version
 from ..sources.tables import load_tables
 
 log = logging.getLogger(__name__)
@@ -55,8 +56,8 @@ def fold_table(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int =
     path = _work_dir(spark, data_dir, f"folds-n{n_folds}-s{seed}")
     if not is_complete(spark, path):
         labels = load_tables(spark, data_dir).labels_training
-        fo.assign_folds(labels, n_folds, seed).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        write_version(fo.assign_folds(labels, n_folds, seed), path)
+    return read_latest(spark, path)
 
 
 def assign_folds(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = 42) -> DataFrame:
@@ -82,8 +83,10 @@ def fold_features(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: in
     labels = t.labels_training.join(fold_table(spark, data_dir, n_folds, seed), "customerId", "inner")
     products, purchases = clean_products(t.products), clean_purchases(t.purchases)
     base = None
+    parts = {}
     for k in range(n_folds):
         train_path, valid_path = f"{root}/fold={k}/role=train", f"{root}/fold={k}/role=valid"
+        parts[(k, "train")], parts[(k, "valid")] = train_path, valid_path
         if is_complete(spark, train_path) and is_complete(spark, valid_path):
             continue
         train_labels = labels.filter(F.col("fold") != k).drop("fold")
@@ -94,9 +97,15 @@ def fold_features(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: in
             model = base
         else:
             model = base.refit(train_labels, base.history)
-        model.transform(train_labels).write.mode("overwrite").parquet(train_path)
-        model.transform(valid_labels).write.mode("overwrite").parquet(valid_path)
-    return spark.read.parquet(root)
+        if not is_complete(spark, train_path):
+            write_version(model.transform(train_labels), train_path)
+        if not is_complete(spark, valid_path):
+            write_version(model.transform(valid_labels), valid_path)
+    out = None
+    for (k, role), path in parts.items():
+        part = read_latest(spark, path).withColumn("fold", F.lit(k)).withColumn("role", F.lit(role))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def _feature_cols(df: DataFrame) -> list[str]:
@@ -141,7 +150,7 @@ def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: i
     per fold are logged and appended to `timings` when given.
     """
     store = fold_features(spark, data_dir, n_folds, seed)
-    results = []
+    results, run_times = [], []
     for k in range(n_folds):
         start = time.time()
         train = store.filter((F.col("fold") == k) & (F.col("role") == "train")).drop("fold", "role")
@@ -159,6 +168,10 @@ def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: i
         if timings is not None:
             timings.append((k, elapsed))
         results.extend((k, r["split"], r["metric"], r["value"]) for r in rows)
+        run_times.append((k, estimator, resampler, json.dumps(params or {}, sort_keys=True), elapsed))
+    # Elapsed seconds per fold are kept beside the fold features for later review.
+    (spark.createDataFrame(run_times, "fold int, estimator string, resampler string, params string, seconds double")
+     .write.mode("append").parquet(_work_dir(spark, data_dir, "cv-timings")))
     return spark.createDataFrame(results, "fold int, split string, metric string, value double")
 
 
@@ -187,7 +200,7 @@ def random_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
     ledger = ledger_dir or _work_dir(spark, data_dir, f"search-{seed}-" + hashlib.sha1(
         json.dumps(grid, sort_keys=True).encode()).hexdigest()[:8])
     done: dict[str, int] = {}
-    if is_complete(spark, ledger) or _has_parts(spark, ledger):
+    if exists(spark, ledger):
         for r in spark.read.schema(LEDGER_SCHEMA).parquet(ledger).select("run", "params_key").collect():
             done[r["params_key"]] = r["run"]
     trained = 0
@@ -207,13 +220,6 @@ def random_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
     return leaderboard(spark.read.schema(LEDGER_SCHEMA).parquet(ledger))
 
 
-def _has_parts(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def compare_resamplers(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = 42,
                        resamplers=("none", "under", "over", "smote")) -> DataFrame:
     """Cross-validated metrics of the boosted model for each way of rebalancing.
@@ -255,11 +261,21 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return _work_dir(spark, data_dir, f"models/{name}")
 
 
-def _load_or_fit(spark, path: str, fit) -> PipelineModel:
-    if _has_parts(spark, f"{path}/metadata/_SUCCESS"):
-        return PipelineModel.load(path)
-    model = fit()
-    model.write().overwrite().save(path)
+def _saved_model(spark, base: str) -> str | None:
+    """Latest fully saved model version under `base` (its metadata committed)."""
+    return latest_version(spark, base, marker="metadata/_SUCCESS")
+
+
+def _load_or_fit(spark, base: str, fit) -> PipelineModel:
+    """Load the latest saved model under `base`, or fit and save a new version.
+
+    The returned model is always the one read back from storage, so every
+    later scoring uses exactly the saved model.
+    """
+    path = _saved_model(spark, base)
+    if path is None:
+        path = new_version_path(base)
+        fit().save(path)
     return PipelineModel.load(path)
 
 
@@ -299,10 +315,10 @@ def feature_importance(spark: SparkSession, data_dir: str, seed: int = 42, n_tre
     train, valid = _holdout_split(spark, data_dir, seed)
     cols = _feature_cols(train)
     tag = f"gbt-{seed}-{n_trees}-{learning_rate}-{max_depth}-{subsample}"
-    path = _model_path(spark, data_dir, tag)
-    if not _has_parts(spark, f"{path}/metadata/_SUCCESS"):
+    base = _model_path(spark, data_dir, tag)
+    if _saved_model(spark, base) is None:
         train_boosted_trees(spark, data_dir, seed, n_trees, learning_rate, max_depth, subsample)
-    counts = tr.split_counts(PipelineModel.load(path), cols)
+    counts = tr.split_counts(PipelineModel.load(_saved_model(spark, base)), cols)
     return spark.createDataFrame(sorted(counts.items()), "feature string, splits long")
 
 
@@ -410,6 +426,6 @@ def score_saved_model(spark: SparkSession, data_dir: str, seed: int = 42, n_tree
     """Load the saved final model and score the prediction feature rows."""
     _, pred_s, _ = _final_model(spark, data_dir, seed, n_trees, learning_rate, max_depth, subsample)
     tag = f"final-{seed}-{n_trees}-{learning_rate}-{max_depth}-{subsample}"
-    model = PipelineModel.load(_model_path(spark, data_dir, tag))
+    model = PipelineModel.load(_saved_model(spark, _model_path(spark, data_dir, tag)))
     return tr.score(model, pred_s, "probability").select(
         *KEYS, "probability", (F.col("probability") > 0.5).alias("predicted"))

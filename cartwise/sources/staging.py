@@ -1,10 +1,10 @@
 """Staged tables: the cleaned inputs every later job reads.
 
-Each table is written as its own Parquet folder. Spark's file committer writes
-a `_SUCCESS` marker only when a write job commits, so a folder with the marker
-is complete and is skipped on a later run, while a folder left by a stopped
-run (no marker) is overwritten. Rerunning after a stop therefore ends with the
-same six tables and rows as an uninterrupted run.
+Each table is a versioned folder (see `versioned`): a table with a committed
+version is complete and is skipped on a later run, while a version left by a
+stopped run has no commit marker, is never read and is superseded by a fresh
+version. Rerunning after a stop therefore ends with the same six tables and
+rows as an uninterrupted run, without deleting anything.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.cleaning import clean_customers, clean_products, clean_purchases
 from ..session import scratch_path
 from .tables import TABLE_NAMES, load_tables
+from .versioned import latest_version, write_version
 
 CLEANERS = {
     "customers": clean_customers,
@@ -29,14 +30,9 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a committed write left its `_SUCCESS` marker in `path`."""
-    return _fs_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Overwrite `path` with df as Parquet (an unfinished earlier write is replaced)."""
-    df.write.mode("overwrite").parquet(path)
+def is_complete(spark: SparkSession, base: str) -> bool:
+    """True when the table folder `base` has a committed version."""
+    return latest_version(spark, base) is not None
 
 
 def stage_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,10 +47,14 @@ def stage_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         target = f"{out_dir}/{name}"
         if not is_complete(spark, target):
             df = getattr(tables, name)
-            write_table(CLEANERS.get(name, lambda d: d)(df), target)
-        counts.append((name, spark.read.parquet(target).count()))
+            write_version(CLEANERS.get(name, lambda d: d)(df), target)
+        counts.append((name, read_staged(spark, out_dir, name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def read_staged(spark: SparkSession, staged_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{staged_dir.rstrip('/')}/{name}")
+    """The latest committed version of one staged table."""
+    path = latest_version(spark, f"{staged_dir.rstrip('/')}/{name}")
+    if path is None:
+        raise FileNotFoundError(f"no committed staged table {name} in {staged_dir}")
+    return spark.read.parquet(path)

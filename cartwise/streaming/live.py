@@ -2,11 +2,13 @@
 
 Both jobs read a table folder as a file stream, aggregate with Spark's state
 store and write each micro-batch's updated rows with `foreachBatch` into a
-change log partitioned by batch id. Writing a batch overwrites that batch's
-partition, so a batch replayed after a failure replaces its own output rather
-than adding to it; together with the checkpoint (source offsets and state)
-this makes a stop-and-restart give the same final rows as one uninterrupted
-run. The current totals are the latest change-log row per key.
+change log partitioned by batch id. Each write of a batch is a new committed
+version of that batch's folder and readers take only the latest committed
+version per batch, so a batch replayed after a failure replaces its own
+output rather than adding to it (and nothing is deleted); together with the
+checkpoint (source offsets and state) this makes a stop-and-restart give the
+same final rows as one uninterrupted run. The current totals are the latest
+change-log row per key.
 """
 
 from __future__ import annotations
@@ -14,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.staging import _fs_exists
+from ..sources.versioned import latest_version, partitions, write_version
 from ..sources.tables import SCHEMAS
 
 
 def _changelog_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_version(batch, f"{path}/batch_id={batch_id}")
     return write
 
 
@@ -37,9 +39,16 @@ def run_to_end(query_builder, checkpoint: str, changelog: str, max_files: int |
 
 def latest_rows(spark: SparkSession, changelog: str, keys: list[str], schema: str) -> DataFrame:
     """Current totals: for every key, its row from the latest batch."""
-    if not _fs_exists(spark, changelog):
+    batches = []
+    for b in partitions(spark, changelog, "batch_id"):
+        path = latest_version(spark, f"{changelog}/batch_id={b}")
+        if path is not None:
+            batches.append(spark.read.parquet(path).withColumn("batch_id", F.lit(int(b))))
+    if not batches:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(changelog)
+    log = batches[0]
+    for b in batches[1:]:
+        log = log.unionByName(b)
     value_cols = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])

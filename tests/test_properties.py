@@ -194,9 +194,8 @@ def test_stage_tables_resumes_after_partial_write(spark):
     folder = data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="staged-")
     # A folder left by a stopped run: some rows and no commit marker.
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     spark.sparkContext._jsc.hadoopConfiguration().set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    load_tables(spark, folder).purchases.limit(5).write.parquet(os.path.join(out, "purchases"))
+    load_tables(spark, folder).purchases.limit(5).write.parquet(os.path.join(out, "purchases", "v0-stopped"))
     spark.sparkContext._jsc.hadoopConfiguration().set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     first = {r["table_name"]: r["row_count"] for r in stage_tables(spark, folder, out).collect()}
     again = {r["table_name"]: r["row_count"] for r in stage_tables(spark, folder, out).collect()}
@@ -233,3 +232,20 @@ def test_cross_validation_beats_constant(spark, small):
     valid = cv[(cv.split == "valid") & (cv.metric == "mAP")].value.mean()
     const = {r["baseline"]: r["map"] for r in modelling.baseline_scores(spark, small).collect()}["constant"]
     assert valid >= const + 0.05
+
+
+def test_random_search_resumes(spark, small):
+    grid = {"max_depth": [2, 3], "n_estimators": [3]}
+    ledger = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "runs")
+    first = modelling.random_search(spark, small, grid, n_runs=6, seed=9, ledger_dir=ledger, stop_after=1).collect()
+    assert len(first) == 1
+    final = modelling.random_search(spark, small, grid, n_runs=6, seed=9, ledger_dir=ledger).collect()
+    draws = modelling._draws(grid, 6, 9)
+    firsts = {}
+    for i, d in enumerate(draws):
+        firsts.setdefault(tuple(sorted((k, str(v)) for k, v in d.items())), i)
+    assert sorted(r["run"] for r in final) == sorted(firsts.values())
+    assert {tuple(sorted(r["params"].items())) for r in final} == set(firsts)
+    assert sorted(r["rank"] for r in final) == list(range(1, len(final) + 1))
+    kept = {r["run"]: r["valid_map"] for r in final}
+    assert kept[first[0]["run"]] == first[0]["valid_map"]
