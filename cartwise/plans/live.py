@@ -7,17 +7,14 @@ already consumed are not read or counted twice.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import checkpoint_root
+from ..session import stream_dir
 from ..streaming import live
 
 
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/cartwise-streams/{tag}/{name}"
+    return stream_dir(spark, data_dir, name)
 
 
 def live_view_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

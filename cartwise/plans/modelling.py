@@ -26,7 +26,7 @@ from ..operators import resample as rs
 from ..operators import training as tr
 from ..operators.cleaning import clean_products, clean_purchases
 from ..operators.labels import history
-from ..session import checkpoint_root, scratch_path
+from ..session import scratch_path, work_dir
 from ..sources.export import read_predictions, write_predictions
 from ..sources.staging import is_complete, read_staged, stage_tables
 from ..sources.versioned import exists, latest_version, new_version_path, read_latest, write_version
@@ -46,9 +46,8 @@ DEFAULT_GRID = {"max_depth": [4, 6], "learning_rate": [0.1, 0.3]}
 
 
 def _work_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A stable folder per data folder and job under the checkpoint root."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/cartwise-work/{tag}/{name}"
+    """A stable folder per code version, data folder and job under the checkpoint root."""
+    return work_dir(spark, data_dir, name)
 
 
 def fold_table(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = 42) -> DataFrame:

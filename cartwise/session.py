@@ -79,3 +79,59 @@ def materialize(df, name: str = "table"):
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_CODE_TAG: list[str] = []
+
+
+def code_tag() -> str:
+    """A short hash of this package's source, so stored intermediate results
+    written by one version of the code are never reused by another."""
+    if not _CODE_TAG:
+        import hashlib
+        import pathlib
+        root = pathlib.Path(__file__).resolve().parent
+        digest = hashlib.sha1()
+        for path in sorted(root.rglob("*.py")):
+            digest.update(str(path.relative_to(root)).encode())
+            digest.update(path.read_bytes())
+        _CODE_TAG.append(digest.hexdigest()[:10])
+    return _CODE_TAG[0]
+
+
+def data_tag(spark: SparkSession, data_dir: str, names=None) -> str:
+    """A short hash of a data folder's path and its tables' sizes and times.
+
+    Stored results derived from the tables are keyed by it, so changed input
+    leads to fresh results rather than stale ones.
+    """
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1(data_dir.rstrip("/").encode())
+    for name in names or ("customers", "products", "purchases", "product_views", "labels_training",
+                          "labels_predict"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            status = fs.getFileStatus(path)
+            summary = fs.getContentSummary(path)
+            digest.update(f"{name}:{summary.getLength()}:{summary.getFileCount()}:"
+                          f"{status.getModificationTime()}".encode())
+    return digest.hexdigest()[:12]
+
+
+def work_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A stable folder for one job's stored results on one data folder."""
+    return f"{checkpoint_root(spark)}/cartwise-work/{code_tag()}/{data_tag(spark, data_dir)}/{name}"
+
+
+def stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A stable folder for a stream's checkpoint and change log.
+
+    Keyed by the code and the source folder only: the source grows while the
+    stream runs, and the stream resumes from here after a restart.
+    """
+    import hashlib
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/cartwise-streams/{code_tag()}/{tag}/{name}"
