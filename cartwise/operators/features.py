@@ -293,10 +293,14 @@ class FeatureModel:
 def fit_features(customers: DataFrame, products: DataFrame, purchases: DataFrame, views: DataFrame,
                  training_labels: DataFrame, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF,
                  similarity: bool = True, kept_countries=DEFAULT_KEPT_COUNTRIES,
-                 write_lookups: bool = True) -> FeatureModel:
+                 write_lookups: bool = False) -> FeatureModel:
     """Fit lookups on training label pairs and history purchases only.
 
-    `products` and `purchases` are the cleaned tables (prices in pence).
+    `products` and `purchases` are the cleaned tables (prices in pence). With
+    `write_lookups`, the enriched history and every lookup are written once to
+    the checkpoint folder, which pays off when the model transforms several
+    label sets in separate jobs (folds, train then score); a single plan that
+    transforms two sets reuses the shared lookup subplans anyway.
     """
     hist = history(purchases, cutoff)
     if write_lookups:

@@ -19,14 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Final boosted-tree settings: learning rate, trees, depth and row subsample.
-FINAL_SETTINGS = {"stepSize": 0.01, "maxIter": 1000, "maxDepth": 10, "subsamplingRate": 0.8}
+# A child must hold at least 4 rows: the counterpart of a minimum child
+# hessian weight of 1 under logistic loss (hessians are at most 1/4 per row).
+# It also bounds tree size, and MLlib keeps every tree's nodes on the driver.
+FINAL_SETTINGS = {"stepSize": 0.01, "maxIter": 1000, "maxDepth": 10, "subsamplingRate": 0.8,
+                  "minInstancesPerNode": 4}
 
 # Hyperparameters that have an MLlib counterpart (name -> GBTClassifier param).
 PARAM_MAP = {
     "learning_rate": "stepSize", "n_estimators": "maxIter", "max_depth": "maxDepth",
     "subsample": "subsamplingRate", "colsample_bynode": "featureSubsetStrategy",
     "min_split_loss": "minInfoGain", "min_child_weight": "minWeightFractionPerNode",
-    "max_bins": "maxBins",
+    "max_bins": "maxBins", "min_rows_per_leaf": "minInstancesPerNode",
 }
 UNSUPPORTED = {"reg_alpha", "reg_lambda", "colsample_bytree", "colsample_bylevel", "sampling_method"}
 
@@ -41,7 +45,7 @@ def to_mllib_params(params: dict) -> dict:
         if k in UNSUPPORTED:
             raise ValueError(f"{k} has no counterpart in MLlib's GBTClassifier")
         name = PARAM_MAP.get(k, k)
-        if name in ("maxIter", "maxDepth", "maxBins"):
+        if name in ("maxIter", "maxDepth", "maxBins", "minInstancesPerNode"):
             v = int(v)
         elif name in ("stepSize", "subsamplingRate", "minInfoGain", "minWeightFractionPerNode"):
             v = float(v)

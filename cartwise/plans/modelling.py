@@ -92,7 +92,7 @@ def fold_features(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: in
         valid_labels = labels.filter(F.col("fold") == k).drop("fold")
         if base is None:
             base = fe.fit_features(t.customers, products, purchases, t.product_views, train_labels,
-                                   similarity=similarity)
+                                   similarity=similarity, write_lookups=True)
             model = base
         else:
             model = base.refit(train_labels, base.history)
@@ -389,7 +389,7 @@ def _final_model(spark: SparkSession, data_dir: str, seed: int, n_trees: int, le
     views = read_staged(spark, staged, "product_views")
     labels = read_staged(spark, staged, "labels_training")
     predict = read_staged(spark, staged, "labels_predict")
-    features = fe.fit_features(customers, products, purchases, views, labels)
+    features = fe.fit_features(customers, products, purchases, views, labels, write_lookups=True)
     train = features.transform(labels)
     cols = features.feature_columns()
     pred = features.transform(predict.select(*KEYS), None)
