@@ -237,3 +237,13 @@ def pair_timeline(spark: SparkSession, data_dir: str, customer_id: int | None =
     events = rows(t.product_views, "view", 0).unionByName(rows(t.purchases, "purchase", 1))
     return (global_positions(events, ["date", "_o", "_tie"], name="seq")
             .select(F.col("seq").cast("long").alias("seq"), "event", "date"))
+
+
+PAIR_TIMELINE_SQL = """
+WITH pv AS (SELECT customerId, productId, count(*) AS v FROM product_views GROUP BY 1, 2),
+best AS (SELECT l.customerId, l.productId FROM labels_training l LEFT JOIN pv USING (customerId, productId)
+         WHERE l.purchased ORDER BY coalesce(pv.v, 0) DESC, l.customerId, l.productId LIMIT 1),
+ev AS (SELECT 'view' AS event, v.date, 0 AS o FROM product_views v JOIN best USING (customerId, productId)
+       UNION ALL SELECT 'purchase', p.date, 1 FROM purchases p JOIN best USING (customerId, productId))
+SELECT row_number() OVER (ORDER BY date, o)::BIGINT AS seq, event, date FROM ev
+"""

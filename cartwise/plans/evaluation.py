@@ -161,6 +161,16 @@ def calibration_by_quantile(spark: SparkSession, data_dir: str, bins: int = 100)
     return ev.calibration_by_quantile(scored_training(spark, data_dir), bins)
 
 
+CALIBRATION_BY_QUANTILE_SQL = SCORED_SQL + """,
+e AS (SELECT unnest(quantile_cont(score, [i / 100 FOR i IN range(101)])) AS edge FROM scored),
+u AS (SELECT DISTINCT edge FROM e),
+b AS (SELECT s.score, s.y, greatest(1, (SELECT count(*) FROM u WHERE u.edge < s.score)) AS bin FROM scored s)
+SELECT bin::INT AS bin, count(*)::BIGINT AS count, sum(score) AS sum_score, sum(y)::BIGINT AS sum_label,
+       sum(score) / count(*) AS predicted, sum(y) / count(*) AS actual
+FROM b GROUP BY 1
+"""
+
+
 def calibration_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score against purchase rate in five equal-width bins."""
     return ev.calibration_uniform(scored_training(spark, data_dir))
@@ -250,6 +260,13 @@ def ranked_hit_vector(spark: SparkSession, data_dir: str, length: int = 20) -> D
     return ev.ranked_hit_vector(scored_training(spark, data_dir), length)
 
 
+RANKED_HIT_VECTOR_SQL = SCORED_SQL + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY customerId ORDER BY score DESC, productId) AS rank FROM scored)
+SELECT customerId, list_resize(list(y ORDER BY rank), 20, -1)::INT[] AS hits
+FROM r GROUP BY 1 HAVING bool_or(label)
+"""
+
+
 def hit_rate_at_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of buyers with a purchase among their top n, for n in 1, 2, 3, 5, 10."""
     return ev.hit_rate_at_n(scored_training(spark, data_dir))
@@ -342,3 +359,23 @@ SELECT customerId, productId, score,
        (score * t.t / 0.5) / (score * t.t / 0.5 + (1 - score) * (1 - t.t) / 0.5) END AS adjusted
 FROM scored, t
 """
+
+
+MAP_BY_SEGMENT_SQL = SCORED_SQL + """,
+steps AS (SELECT customerId, score, count(*) AS n, sum(y) AS pos FROM scored GROUP BY 1, 2),
+cum AS (SELECT *, sum(n) OVER (PARTITION BY customerId ORDER BY score DESC) AS n_cum,
+               sum(pos) OVER (PARTITION BY customerId ORDER BY score DESC) AS pos_cum FROM steps),
+ap AS (SELECT customerId, sum(pos * pos_cum / n_cum) / sum(pos) AS ap FROM cum GROUP BY 1 HAVING sum(pos) > 0),
+m AS (SELECT floor(median(yearOfBirth))::INT AS m FROM customers
+      WHERE customerId IN (SELECT customerId FROM labels_training) AND yearOfBirth IS NOT NULL),
+f AS (SELECT ap.ap,
+             (CASE WHEN c.isFemale THEN 1 WHEN NOT c.isFemale THEN -1 ELSE 0 END)::VARCHAR AS gender,
+             CASE WHEN coalesce(c.country, 'Unknown') IN ('United Kingdom', 'France', 'United States', 'Germany',
+                  'Unknown') THEN coalesce(c.country, 'Unknown') ELSE 'Other' END AS country,
+             coalesce(c.yearOfBirth, m.m)::VARCHAR AS year
+      FROM ap LEFT JOIN customers c USING (customerId), m),
+seg AS (SELECT 'isFemale' AS segment, gender AS segment_value, ap FROM f
+        UNION ALL SELECT 'country', country, ap FROM f
+        UNION ALL SELECT 'yearOfBirth', year, ap FROM f)
+SELECT segment, segment_value, count(*)::BIGINT AS customers, avg(ap) AS map FROM seg GROUP BY 1, 2
+"""
