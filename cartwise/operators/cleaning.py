@@ -1,4 +1,4 @@
-"""Cleaning of the customer, catalogue and purchase tables, and a type survey.
+"""Cleaning of the customer, catalogue and purchase tables, and the narrowest lossless type of numeric columns.
 
 Money becomes whole pence by exact decimal arithmetic (19.99 gives 1999).
 Missing listing dates take the brand's mean date, else the overall mean after
@@ -90,7 +90,7 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
             T.DecimalType)
 
 
-def type_survey(df: DataFrame, table_name: str) -> DataFrame:
+def narrowest_types(df: DataFrame, table_name: str) -> DataFrame:
     """Narrowest lossless type of every numeric column, from one aggregate.
 
     One pass computes min, max, wholeness and 0/1-ness of all columns; the type

@@ -58,7 +58,7 @@ def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     out = None
     for name in TABLE_NAMES:
-        part = cl.type_survey(getattr(t, name), name)
+        part = cl.narrowest_types(getattr(t, name), name)
         out = part if out is None else out.unionByName(part)
     return out
 
