@@ -1,0 +1,7 @@
+import pytest
+
+
+@pytest.fixture
+def table(spark):
+    """Builds a small DataFrame of rows that the tests make up."""
+    return lambda rows, schema: spark.createDataFrame(rows, schema)
