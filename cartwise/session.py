@@ -73,14 +73,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cartwise-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def drop_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the application remove a folder of its own when it ends.
+
+    Only for paths from `scratch_path`, which no other run can share.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder.getParent())
+    files.create(folder).close()  # only a path that exists can be registered
+    files.deleteOnExit(folder)
+    files.delete(folder, False)
+
+
 def materialize(df, name: str = "table"):
     """Write df once as Parquet under the checkpoint root and read it back.
 
     Cuts lineage like `checkpoint()`, but in one job and with columnar files
-    whose sizes the optimizer can see (for join planning).
+    whose sizes the optimizer can see (for join planning). The files go when
+    the application ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    drop_at_exit(spark, path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
