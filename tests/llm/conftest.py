@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 
@@ -5,3 +7,8 @@ import pytest
 def table(spark):
     """Builds a small DataFrame of rows that the tests make up."""
     return lambda rows, schema: spark.createDataFrame(rows, schema)
+
+
+@pytest.fixture
+def small_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
