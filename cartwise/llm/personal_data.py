@@ -182,7 +182,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(plain, lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(plain).cast("binary"), 256).alias("base_sha256"),
+    def count(kind):
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(plain).cast("binary"), 256).alias("base_sha256"),
                         written("spans").alias("spans"))

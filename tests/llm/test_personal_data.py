@@ -1,5 +1,6 @@
 """All identifiers in these texts are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -63,3 +64,13 @@ def test_redacts_in_place(table):
     assert got == sorted([(1, "<email> é <email>", "s"), (None, None, None), (3, "", "t"), (1, "<email> é <email>", "s")], key=str)
     assert [len(r["spans"]) for r in pd.personal_data(docs).orderBy("doc_id").collect()] == [0, 2, 2, 0]
     assert pd.redact(docs.limit(0)).count() == 0
+
+
+def test_report_counts_plain_identifiers(spark, table, tmp_path):
+    text = "a@b.de, c (at) d (dot) fr, 10.0.0.1"
+    table([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in pd.personal_data_report(spark, str(tmp_path)).collect()}
+    assert got[1]["spans"] == "email:0:6,email:8:25,ip:27:35"
+    assert [got[1][f"n_{kind}"] for kind in pd.KINDS] == [1, 1, 0, 0]
+    assert got[1]["base_sha256"] == hashlib.sha256(b"email:0:6,ip:27:35").hexdigest()
+    assert got[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()
