@@ -15,7 +15,7 @@ import os
 import re
 from array import array
 
-MAX_WORDS = 600_000
+MAX_WORDS = 1_200_000
 
 #: Letters that normal form and lower case treat one by one, then ASCII marks.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)\Z")
@@ -41,6 +41,7 @@ class _Words(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.marks: dict[str, bytes] = {}
 
     def plain(self, word: str) -> str:
         return word
@@ -52,14 +53,25 @@ class _Words(dict):
         return self.parts(word, self.space, self.mark)
 
     def parts(self, word: str, space: str, mark: str) -> bytes:
-        if found := _SIMPLE.match(word):
-            letters, marks = found.groups()
-            shown = self.plain(letters).encode().decode("latin-1").translate(_SHOWN)
-            tokens = self.model.tokenize(mark + shown)
-            if marks:
-                tokens += self.model.tokenize(marks)
-            return _to_bytes([t.id for t in tokens])
-        return self.whole(space + word)
+        found = _SIMPLE.match(word)
+        if not found:
+            return self.whole(space + word)
+        letters, marks = found.groups()
+        if marks:  # letters and marks are encoded apart, and mostly known
+            stem = self[letters] if mark == self.mark else self.parts(letters, space, mark)
+            return stem + self.marks_ids(marks)
+        shown = self.plain(letters)
+        if not shown.isascii():
+            shown = shown.encode().decode("latin-1").translate(_SHOWN)
+        return _to_bytes([t.id for t in self.model.tokenize(mark + shown)])
+
+    def marks_ids(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            ids = _to_bytes([t.id for t in self.model.tokenize(marks)])
+            if len(self.marks) >= 10_000:
+                return ids
+            self.marks[marks] = ids
+        return self.marks[marks]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_WORDS:
@@ -90,9 +102,6 @@ class SpacedWords(_Words):
     """
 
     space, mark = " ", "Ġ"
-    #: White space beside white space or at either end is grouped in other ways.
-    odd = re.compile(r"\s\s|^\s|\s\Z")
-
     def __init__(self, tokenizer):
         super().__init__(tokenizer)
         self.line_feed = self.whole("\n")
@@ -103,7 +112,8 @@ class SpacedWords(_Words):
         return super().ids_of(word)
 
     def encode(self, text: str) -> bytes:
-        if not text or self.odd.search(text):
+        # White space beside white space or at either end is grouped in other ways.
+        if not text or " ".join(text.split()) != text.replace("\n", " "):
             return self.whole(text)
         first, *rest = text.replace("\n", " \n").split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
