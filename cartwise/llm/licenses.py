@@ -79,10 +79,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     classes = sorted({r["class"] for r in known.select("class").distinct().collect()})
     texts = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words().alias("words"))
              .select("doc_id", "text_key", _hashed().alias("shingles")))
-    if len(rows) <= MAX_LISTED_SHINGLES:
-        # A text that shares no shingle with any template can't hold one.
-        listed = F.array(*(F.lit(s) for s in sorted({r["s"] for r in rows}))).cast("array<bigint>")
-        texts = texts.where(F.arrays_overlap("shingles", listed))
+    # A text that shares no shingle with any template can't hold one. This is no filter, since
+    # Spark would move a filter below the shingles and hash them again for it.
+    listed = F.array(*(F.lit(s) for s in sorted({r["s"] for r in rows}))).cast("array<bigint>")
+    worth = F.arrays_overlap("shingles", listed) if len(rows) <= MAX_LISTED_SHINGLES else F.lit(True)
 
     def windows(size_class: int) -> Column:
         size = math.floor(GROWTH ** size_class + 1e-6)
@@ -95,7 +95,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
             F.slice("shingles", at + 1, size + step - 1).alias("window")))
 
     none = F.array().cast("array<struct<class:int,at:int,window:array<bigint>>>")
-    cut = texts.select("doc_id", "text_key", F.explode(F.concat(none, *map(windows, classes))).alias("w")).select(
+    cut = texts.select("doc_id", "text_key", F.explode(
+        F.when(worth, F.concat(none, *map(windows, classes)))).alias("w")).select(
         "doc_id", "text_key", "w.*")
     banded = cut.where(F.size("window") > 0).select("*", F.explode(_bands(F.col("window"))).alias("b")).select(
         "doc_id", "text_key", "class", "at", "window", "b.*")
