@@ -28,7 +28,7 @@ REJECTED_SHARE = 0.001
 #: Distance beyond that limit, in nats per letter, that a foreign text exceeds and a clean one doesn't.
 MARGIN = 0.5
 UNKNOWN = "und"
-MAX_WORDS = 300_000
+MAX_WORDS = 1_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -91,22 +91,40 @@ class CharacterModel:
             hashes.append(value)
         return hashes
 
+
+class JointModel:
+    """The models of several languages in common arrays, so that one search serves all of them."""
+
+    def __init__(self, models: list[CharacterModel]):
+        self.order = models[0].order
+        self.floors = np.array([model.floor for model in models])
+        self.levels = []
+        for tables in zip(*(model.tables for model in models)):
+            self.levels.append((*self._merge([t[:2] for t in tables], 0), *self._merge([t[2:] for t in tables], 1)))
+
     @staticmethod
-    def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, values[at], np.float32(missing))
+    def _merge(tables, missing: float):
+        """Sorted hashes of all languages and a row of values for each; the last row is for unknown ones."""
+        keys = np.unique(np.concatenate([t[0] for t in tables]))
+        values = np.full((len(keys) + 1, len(tables)), missing, np.float32)
+        for i, (own, value) in enumerate(tables):
+            values[np.searchsorted(keys, own), i] = value
+        return keys, values
 
-    def probabilities(self, grams: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
-        p = np.full(len(grams[0]), self.floor)
-        for n, (keys, own, context, rest) in enumerate(self.tables):
-            # An unseen context leaves all to the lower order.
-            p = self._find(keys, own, grams[n], 0) + self._find(context, rest, contexts[n], 1) * p
-        return p
+    @staticmethod
+    def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return values[np.where(keys[at] == wanted, at, len(keys))]
 
     def surprise(self, words: list[str]) -> np.ndarray:
-        """Nats that each word costs, its end included."""
+        """Nats that each word costs under each language, its end included."""
         grams, owner = _grams(words, self.order)
-        return np.bincount(owner, -np.log(self.probabilities(grams, self._contexts(words, self.order))), len(words))
+        contexts = CharacterModel._contexts(words, self.order)
+        p = np.tile(self.floors, (len(owner), 1))
+        for n, (keys, own, known, rest) in enumerate(self.levels):
+            # An unseen context leaves all to the lower order.
+            p = self._find(keys, own, grams[n]) + self._find(known, rest, contexts[n]) * p
+        return np.add.reduceat(-np.log(p), np.searchsorted(owner, np.arange(len(words))), axis=0)
 
 
 class LanguageModels:
@@ -114,46 +132,67 @@ class LanguageModels:
 
     def __init__(self, sample: dict[str, list[str]]):
         """sample: texts by language."""
-        self.languages, self.models = sorted(sample), []
-        self.limits, self.known = np.full(len(sample), np.inf), {}
+        self.languages, models = sorted(sample), []
+        self.limits = np.full(len(sample), np.inf)
         for language in self.languages:
             words: dict[str, int] = {}
             for text in sample[language]:
                 for word in _WORD.findall(text.lower()):
                     words[word] = words.get(word, 0) + 1
-            self.models.append(CharacterModel(words or {"": 1}))
+            models.append(CharacterModel(words or {"": 1}))
+        self.model = JointModel(models) if models else None
+        self.forget()
         for i, language in enumerate(self.languages):
-            own = [cost.min() for text in sample[language] if (cost := self.cross_entropies(text)) is not None]
+            own = [cost.min() for words in map(self.words, sample[language])
+                   if (cost := self.cross_entropies(words)) is not None]
             if own:
                 self.limits[i] = np.quantile(own, 1 - REJECTED_SHARE) + MARGIN
-        self.known = {}
+        self.forget()
 
-    def cross_entropies(self, text: str) -> np.ndarray | None:
-        """Nats per letter under each language, over all words; None without a letter."""
-        words = _WORD.findall(text.lower())
-        if not words or not self.models:
-            return None
-        return self._costs(words) / (sum(map(len, words)) + len(words))
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.costs = np.zeros((0, len(self.languages)), np.float32)
 
-    def _costs(self, words: list[str]) -> np.ndarray:
-        known, total = self.known, np.zeros(len(self.models))
-        for at in range(0, len(words), 20_000):
-            part = words[at:at + 20_000]
-            self.learn(part)
-            total += np.array([known[w] for w in part]).sum(0)
-        return total
+    @staticmethod
+    def words(text: str | None) -> list[str]:
+        return _WORD.findall((text or "").lower())
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: set[str]) -> None:
         """Remembers what words cost; the memory is bounded and starts afresh when full."""
         if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        if new := [w for w in set(words) if w not in self.known]:
-            costs = np.stack([m.surprise(new) for m in self.models], 1)
-            self.known.update(zip(new, map(tuple, costs.tolist())))
-
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
+            self.forget()
+        new = [w for w in words if w not in self.known]
+        size = len(self.known)
+        if size + len(new) > len(self.costs):
+            more = np.zeros((max(size + len(new), 2 * len(self.costs)), len(self.languages)), np.float32)
+            more[:size] = self.costs[:size]
+            self.costs = more
+        for at in range(0, len(new), 20_000):
+            part = new[at:at + 20_000]
+            self.costs[size + at:size + at + len(part)] = self.model.surprise(part)
+        self.known.update(zip(new, range(size, size + len(new))))
+
+    def cross_entropies(self, words: list[str]) -> np.ndarray | None:
+        """Nats per letter under each language, over all words; None if there are none."""
+        if not words or not self.model:
+            return None
+        try:
+            rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        except KeyError:
+            self.learn(set(words))
+            return self.cross_entropies(words)
+        return self.costs[rows].sum(0, dtype=np.float64) / (sum(map(len, words)) + len(words))
+
+    def predict_all(self, texts: list[str | None]) -> list[tuple[str, float, bool]]:
+        """Predictions for some texts, whose new words are looked up together."""
+        words = [self.words(text) for text in texts]
+        if self.model:
+            self.learn(set().union(*words))
+        return [self.predict(own) for own in words]
+
+    def predict(self, words: list[str]) -> tuple[str, float, bool]:
         """(language, confidence from 0 to 1, rejected)."""
-        costs = self.cross_entropies(text or "")
+        costs = self.cross_entropies(words)
         if costs is None:
             return UNKNOWN, 0.0, True
         best = int(costs.argmin())
@@ -193,7 +232,9 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     def run(batches):
         own = shared.value
         for batch in batches:
-            results = [own.predict(text.as_py()) for text in batch.column("text")]
+            texts = batch.column("text")
+            results = [found for at in range(0, len(texts), 200)
+                       for found in own.predict_all(texts.slice(at, 200).to_pylist())]
             columns = zip(*results) if results else ((), (), ())
             arrays = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], names=[*names, "lang_pred", "score", "rejected"])

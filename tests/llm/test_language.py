@@ -35,11 +35,12 @@ def plain_kneser_ney(words, order, floor):
 def test_model_equals_its_definition():
     words = {"banana": 3, "band": 1, "and": 4, "nab": 2}
     model = language.CharacterModel(words, order=3)
+    joint = language.JointModel([language.CharacterModel({"other": 1}, order=3), model])
     p = plain_kneser_ney(words, 3, model.floor)
     for word in ["banana", "dab", "xyz", "a"]:
         text = "\x02\x02" + word + "\x03"
         want = -sum(math.log(p(text[i - 2:i], text[i])) for i in range(2, len(text)))
-        assert abs(model.surprise(["and", word])[1] - want) < 1e-4
+        assert abs(joint.surprise(["and", word])[1, 1] - want) < 1e-4
 
 
 def test_languages_of_held_out_documents(spark, small_data):
