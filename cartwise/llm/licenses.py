@@ -102,6 +102,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
         "doc_id", "text_key", "class", "at", "window", "b.*")
     sought = known.select("*", F.explode(_bands(F.col("template"))).alias("b")).select(
         "license_id", "template", "class", "b.*")
+    if len(rows) <= MAX_LISTED_SHINGLES:
+        sought = F.broadcast(sought)
     share = F.size(F.array_intersect("template", "window")) / F.size("template")
     found = banded.join(sought, ["class", "band", "value"]).withColumn("containment", share).where(
         F.col("containment") >= CONTAINMENT)
