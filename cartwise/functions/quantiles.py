@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,11 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[flo
     wanted = []
     plan = []
     for p in probs:
-        pos = p * (total - 1)
-        lo = int(math.floor(pos))
+        # As a fraction, 0.29 of 100 is 29 and not a little less.
+        pos = Fraction(p).limit_denominator(1_000_000) * (total - 1)
+        lo = math.floor(pos)
         hi = min(lo + 1, total - 1)
-        plan.append((lo, hi, pos - lo))
+        plan.append((lo, hi, float(pos - lo)))
         wanted.extend([lo, hi])
     wanted = sorted(set(wanted))
     ranked = running_sums(values, ["v"], ["c"])

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.spread import sample_spread
 from ..session import materialize
 from .customers import DEFAULT_KEPT_COUNTRIES, country_indicators, enrich_customers
 from .labels import DEFAULT_AS_OF, DEFAULT_CUTOFF, PAIR, history
@@ -155,7 +156,7 @@ def brand_female_share(history_rows: DataFrame, products: DataFrame, customers:
 
 def _z_across(df: DataFrame, value: str) -> DataFrame:
     """z of a per-group value across groups; the group table is small."""
-    stats = df.agg(F.avg(value).alias("m"), F.stddev_samp(value).alias("s")).first()
+    stats = df.agg(F.avg(value).alias("m"), sample_spread(F.col(value)).alias("s")).first()
     if stats["m"] is None or stats["s"] is None:
         return df.withColumn(value, F.lit(None).cast("double"))
     return df.withColumn(value, F.try_divide(F.col(value) - F.lit(stats["m"]), F.lit(stats["s"])))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.spread import sample_spread
 from ..session import materialize
 from .cleaning import epoch_micros
 
@@ -25,7 +26,7 @@ def zscore_within(df: DataFrame, value: str, group: str, name: str) -> DataFrame
     """
     v = F.col(value).cast("double")
     stats = (df.filter(v.isNotNull()).groupBy(group)
-             .agg(F.avg(v).alias("_zm"), F.stddev_samp(v).alias("_zs")))
+             .agg(F.avg(v).alias("_zm"), sample_spread(v).alias("_zs")))
     return (df.join(stats, group, "left")
             .withColumn(name, F.try_divide(v - F.col("_zm"), F.col("_zs")))
             .drop("_zm", "_zs"))

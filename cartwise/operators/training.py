@@ -8,6 +8,7 @@ positive-class probability, read from the probability vector as a column.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -18,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.spread import sample_spread
+
 # Final boosted-tree settings: learning rate, trees, depth and row subsample.
 # A child must hold at least 4 rows: the counterpart of a minimum child
 # hessian weight of 1 under logistic loss (hessians are at most 1/4 per row).
@@ -29,7 +32,7 @@ FINAL_SETTINGS = {"stepSize": 0.01, "maxIter": 1000, "maxDepth": 10, "subsamplin
 PARAM_MAP = {
     "learning_rate": "stepSize", "n_estimators": "maxIter", "max_depth": "maxDepth",
     "subsample": "subsamplingRate", "colsample_bynode": "featureSubsetStrategy",
-    "min_split_loss": "minInfoGain", "min_child_weight": "minWeightFractionPerNode",
+    "min_split_loss": "minInfoGain", "min_child_weight": "minInstancesPerNode",
     "max_bins": "maxBins", "min_rows_per_leaf": "minInstancesPerNode",
 }
 UNSUPPORTED = {"reg_alpha", "reg_lambda", "colsample_bytree", "colsample_bylevel", "sampling_method"}
@@ -45,12 +48,14 @@ def to_mllib_params(params: dict) -> dict:
         if k in UNSUPPORTED:
             raise ValueError(f"{k} has no counterpart in MLlib's GBTClassifier")
         name = PARAM_MAP.get(k, k)
+        if k == "min_child_weight":
+            v = max(1, math.ceil(4 * float(v)))  # a row's hessian is at most 1/4
         if name in ("maxIter", "maxDepth", "maxBins", "minInstancesPerNode"):
             v = int(v)
         elif name in ("stepSize", "subsamplingRate", "minInfoGain", "minWeightFractionPerNode"):
             v = float(v)
         elif name == "featureSubsetStrategy":
-            v = str(v)
+            v = "all" if str(v) in ("1", "1.0") else str(v)  # "1" would mean one feature
         out[name] = v
     return out
 
@@ -60,13 +65,13 @@ def feature_stats(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[floa
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(f"`{c}`").cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
+        aggs += [F.avg(x).alias(f"m{i}"), sample_spread(x).alias(f"s{i}")]
     row = train.agg(*aggs).first()
     return {c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(cols)}
 
 
 def apply_standardise(df: DataFrame, stats: dict, prefix: str = "") -> DataFrame:
-    """(x - m) / s per column; null where s is 0 or undefined."""
+    """(x - m) / s per column; null for a constant column."""
     out = df
     for c, (m, s) in stats.items():
         x = F.col(f"`{c}`").cast("double")

@@ -321,12 +321,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("purchased").cast("double").alias("purchased"))
     names = CORRELATION_VARIABLES
     combos = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    aggs = [F.var_samp(c).alias(f"v_{c}") for c in names]
+    aggs = [(F.min(c) < F.max(c)).alias(f"v_{c}") for c in names]
     aggs += [F.corr(a, b).alias(f"c_{a}_{b}") for a, b in combos]
     stats = pairs.agg(*aggs)
     rows = []
     for a, b in combos:
-        defined = (F.col(f"v_{a}") > 0) & (F.col(f"v_{b}") > 0)
+        defined = F.col(f"v_{a}") & F.col(f"v_{b}")
         rows.append(F.struct(F.lit(a).alias("var_x"), F.lit(b).alias("var_y"),
                              F.when(defined, F.col(f"c_{a}_{b}")).alias("corr")))
     return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

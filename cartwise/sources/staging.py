@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import clean_customers, clean_products, clean_purchases
-from ..session import scratch_path
+from ..session import work_dir
 from .tables import TABLE_NAMES, load_tables
 from .versioned import latest_version, write_version
 
@@ -38,9 +38,12 @@ def is_complete(spark: SparkSession, base: str) -> bool:
 def stage_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read, clean and write the six tables to out_dir; skip complete ones.
 
+    By default out_dir depends on the input tables, so a second call on the same
+    data writes nothing and a stopped one is taken up again.
+
     Returns (table_name, row_count) read back from the staged tables.
     """
-    out_dir = (out_dir or scratch_path(spark, "staged")).rstrip("/")
+    out_dir = (out_dir or work_dir(spark, data_dir, "staged")).rstrip("/")
     tables = load_tables(spark, data_dir)
     counts = []
     for name in TABLE_NAMES:

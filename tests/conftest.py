@@ -32,6 +32,17 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def table(spark):
+    """Builds a small DataFrame of rows that a test makes up."""
+    return lambda rows, schema: spark.createDataFrame(rows, schema)
+
+
+@pytest.fixture
+def small_data():
+    return data_dir("sf0.01")
+
+
 def duck(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLE_NAMES:
