@@ -95,20 +95,10 @@ def as_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                      *[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)).alias(c) for c in cols])
 
 
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
-    """Coalesce training rows to about `rows_per_partition` rows per partition.
-
-    Tree learners run several Spark jobs per tree; on a rebalanced training
-    set that is much smaller than the raw tables, fewer, fuller partitions cut
-    the per-task overhead of every one of those jobs, while a large training
-    set still keeps one task per partition of that size.
-    """
-    rows = df.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Training rows dealt evenly over all cores, and alike however they were stored before."""
+    deal = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, deal).sortWithinPartitions(deal)
 
 
 def _pipeline(estimator, features: Sequence[str]) -> Pipeline:
@@ -121,7 +111,7 @@ def train_boosted_trees(train: DataFrame, features: Sequence[str], label: str =
     """Fit a gradient-boosted tree classifier (final settings by default)."""
     settings = {**FINAL_SETTINGS, **to_mllib_params(params)}
     gbt = GBTClassifier(featuresCol="features", labelCol="_y", seed=seed, **settings)
-    data = right_sized(train.withColumn("_y", F.col(label).cast("double")))
+    data = spread_rows(train.withColumn("_y", F.col(label).cast("double")))
     return _pipeline(gbt, features).fit(data)
 
 
@@ -130,7 +120,7 @@ def train_forest(train: DataFrame, features: Sequence[str], label: str = "purcha
     """Fit a random forest baseline (per-split feature subsets)."""
     rf = RandomForestClassifier(featuresCol="features", labelCol="_y", seed=seed, numTrees=num_trees,
                                 featureSubsetStrategy="sqrt", **params)
-    data = right_sized(train.withColumn("_y", F.col(label).cast("double")))
+    data = spread_rows(train.withColumn("_y", F.col(label).cast("double")))
     return _pipeline(rf, features).fit(data)
 
 

@@ -87,28 +87,40 @@ def _brute_knn(x, k):
     return d
 
 
-def test_neighbours_exact_with_wide_window(spark):
+def test_neighbours_of_few_rows_are_exact(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(30, 3))
     pts = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "id long, x array<double>")
-    got = nb.candidate_neighbours(pts, 3, 2, window=30, projections=1).collect()
+    got = nb.nearest_neighbours(pts, 2).collect()
+    assert len(got) == 60
     d = _brute_knn(x, 2)
     for r in got:
         order = np.lexsort((np.arange(30), d[r["id"]]))
         assert r["nbr_id"] == order[r["nbr_rank"] - 1]
 
 
+def test_neighbours_are_found_across_leaves_and_groups(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(size=(2600, 6)), np.ones((400, 6))])  # a seventh of the rows are equal
+    pts = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "id long, x array<double>")
+    got = nb.nearest_neighbours(pts, 3, leaf_rows=250, group_rows=800).toPandas()
+    assert (got.groupby("id").size() == 3).all() and got.id.nunique() == 3000
+    d = np.sqrt(_brute_knn(x, 3))
+    third = np.sort(d, axis=1)[:, 2]
+    assert (np.sqrt(got.dist2) <= third[got.id] + 1e-6).mean() >= 0.95
+
+
 def test_smote_and_tomek(spark):
     rng = np.random.default_rng(5)
     rows = [(i, i, float(a), float(b), bool(i % 4 == 0)) for i, (a, b) in enumerate(rng.normal(size=(40, 2)))]
     df = spark.createDataFrame(rows, "customerId long, productId long, f1 double, f2 double, purchased boolean")
-    out = nb.smote(df, ["f1", "f2"], "purchased", KEYS, seed=1, k=3, window=40, projections=1).toPandas()
+    out = nb.smote(df, ["f1", "f2"], "purchased", KEYS, seed=1, k=3).toPandas()
     assert (out.purchased.sum(), (~out.purchased).sum()) == (30, 30)
     minority = np.array([[r[2], r[3]] for r in rows if r[4]])
     lo, hi = minority.min(0), minority.max(0)
     synth = out.iloc[40:][["f1", "f2"]].to_numpy()
     assert ((synth >= lo - 1e-9) & (synth <= hi + 1e-9)).all()
-    kept = nb.tomek_links(df, ["f1", "f2"], "purchased", KEYS, window=40, projections=1).toPandas()
+    kept = nb.tomek_links(df, ["f1", "f2"], "purchased", KEYS).toPandas()
     x = np.array([[r[2], r[3]] for r in rows])
     y = np.array([r[4] for r in rows])
     d = _brute_knn(x, 1)
