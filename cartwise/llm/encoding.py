@@ -15,7 +15,7 @@ import os
 import re
 from array import array
 
-MAX_WORDS = 1_200_000
+MAX_WORDS = 500_000
 
 #: Letters that normal form and lower case treat one by one, then ASCII marks.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)\Z")
