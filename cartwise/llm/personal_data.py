@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
+from itertools import accumulate
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +112,7 @@ def plain_form(text: str) -> tuple[str, list[tuple[int, int, int]]]:
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, disguised) in code points, by kind and start.
 
-    A disguised identifier is reported only where no plain one lies.
+    A disguised identifier is reported unless a plain one covers all of it.
     """
     text = text or ""
     plain = detect(text)
@@ -119,12 +121,12 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
         rewritten, runs = plain_form(text)
         starts = [run[0] for run in runs]
         taken = sorted((start, end) for _, start, end in plain)
+        reach = list(accumulate((end for _, end in taken), max, initial=0))
         for kind, start, end in detect(rewritten):
             first, last = runs[bisect_right(starts, start) - 1], runs[bisect_right(starts, end - 1) - 1]
             begin = first[1] + start - first[0]
             stop = min(last[1] + end - last[0], last[2]) if last[2] - last[1] > 1 and _copied(runs, last, rewritten) else last[2]
-            near = bisect_right(taken, (stop, -1))
-            if not any(e > begin for _, e in taken[max(0, near - len(KINDS)):near]):
+            if reach[bisect_right(taken, begin, key=itemgetter(0))] < stop:
                 spans.append((kind, begin, stop, True))
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 

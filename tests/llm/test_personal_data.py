@@ -46,6 +46,13 @@ def test_disguises_map_back_to_the_source(disguised, kind):
     assert pd.redact_text(text, pd.find_spans(text)) == f"Été: write <{kind}>, thanks"
 
 
+@pytest.mark.parametrize("text,kind", [("+44 20 7946 zero nine five eight", "phone"),
+                                       ("john (dot) smith@example.com", "email")])
+def test_a_plain_piece_does_not_hide_the_whole(text, kind):
+    assert (kind, 0, len(text), True) in pd.find_spans(text)
+    assert pd.redact_text(f"to {text}!", pd.find_spans(f"to {text}!")) == f"to <{kind}>!"
+
+
 def test_prose_has_no_personal_data():
     for text in ["Look at example.com for one or two dots.", "We met at noon (at three) and sat on a dot there.",
                  "Привет, мир. Καλημέρα.", "", None, "one two three four five six seven", "1 2 3 a@b"]:
