@@ -37,16 +37,16 @@ LOOK_ALIKES = dict(zip("аеорсухіјѕԁһмтвнкАВЕКМНОРСТУ
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
           "seven": "7", "eight": "8", "nine": "9"}
 
-_DIGIT = f"(?:{'|'.join(DIGITS)})"
+_DIGIT = f"(?a:{'|'.join(DIGITS)})"  # without (?a:), ignoring case would let "\u017f" pass for "s"
 _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
 _DISGUISE = re.compile(
     rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=\w)\sat\s(?=[\w-]+(?:\sdot\s|{_OPEN}(?:dot|\.){_CLOSE})\w))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|(?<=\w)\sdot\s(?=\w))"
-    rf"|(?P<plus>\bplus\s(?=[0-9]|{_DIGIT}\b))"
+    rf"|(?P<plus>\b(?a:plus)\s(?=[0-9]|{_DIGIT}\b))"
     rf"|(?P<digits>\b{_DIGIT}(?:[\s-]{_DIGIT})+\b|(?<=\sdot\s){_DIGIT}\b|\b{_DIGIT}(?=\sdot\s))"
     rf"|(?P<look>[{''.join(LOOK_ALIKES)}\uff01-\uff5e])", re.IGNORECASE)
-#: What a text must hold for a disguise to make a difference.
-_HINT = re.compile(rf"dot|[\[({{<]\s?(?:at|[@.])\s?[\])}}>]|{_DIGIT}[\s-]{_DIGIT}[\s-]{_DIGIT}")
+#: What a text must hold for a disguise to make a difference: a part of every form above but look-alikes.
+_HINT = re.compile(rf"dot|[\[({{<]\s?(?:at|[@.])\s?[\])}}>]|plus\s(?:[0-9]|{_DIGIT})|{_DIGIT}[\s-]{_DIGIT}")
 _LOOKS = re.compile(rf"[{''.join(LOOK_ALIKES)}\uff01-\uff5e]")
 
 

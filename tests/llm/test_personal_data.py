@@ -53,6 +53,18 @@ def test_a_plain_piece_does_not_hide_the_whole(text, kind):
     assert pd.redact_text(f"to {text}!", pd.find_spans(f"to {text}!")) == f"to <{kind}>!"
 
 
+def test_the_quick_test_misses_no_disguise(monkeypatch):
+    rng = random.Random(15)
+    parts = ["plus ", "PLUS four ", "44 20 7946 0958", "one two", "Six-", "\u017fix ", "seven ", " dot ", "[.]", " (at) ", " at ",
+             "jo", "mail", "10.0.0", "4111 1111 1111 11", " ", "+", "@", "."]
+    texts = ["call plus 44 20 7946 0958", "4111 1111 1111 11 one one"]
+    texts += ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(20_000)]
+    found = [pd.find_spans(text) for text in texts]
+    assert found[0] == [("phone", 5, 25, True)] and found[1] == [("card", 0, 25, True)]
+    monkeypatch.setattr(pd, "_HINT", re.compile(""))
+    assert found == [pd.find_spans(text) for text in texts]
+
+
 def test_prose_has_no_personal_data():
     for text in ["Look at example.com for one or two dots.", "We met at noon (at three) and sat on a dot there.",
                  "Привет, мир. Καλημέρα.", "", None, "one two three four five six seven", "1 2 3 a@b"]:
