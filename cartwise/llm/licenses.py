@@ -26,6 +26,12 @@ GROWTH = 1.25
 #: Up to so many template shingles are used to pass over documents that share none.
 MAX_LISTED_SHINGLES = 20_000
 
+#: SPDX name, full name, and version in SPDX and in notices.
+GNU_LICENSES = [("GPL", "General Public License", "2.0", "2"), ("GPL", "General Public License", "3.0", "3"),
+                ("LGPL", "Library General Public License", "2.0", "2"),
+                ("LGPL", "Lesser General Public License", "2.1", "2.1"),
+                ("LGPL", "Lesser General Public License", "3.0", "3"),
+                ("AGPL", "Affero General Public License", "3.0", "3")]
 #: Usual licence notices by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -40,6 +46,39 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    # Standard headers. They are cut so that another version or licence of a family has less than CONTAINMENT of them.
+    *((f"{short}-{version}", f"terms of the GNU {name} as published by the Free Software Foundation; either version "
+                             f"{spoken} of the License, or")
+      for short, name, version, spoken in GNU_LICENSES),
+    *((f"{short}-{version}", f"terms of the GNU {name} version {spoken} as published by the Free Software Foundation")
+      for short, name, version, spoken in GNU_LICENSES),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v. 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights"),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    # Whole licences, by a passage that no other one has: the texts of a family are too much alike to compare as a whole.
+    ("GPL-2.0", "contains or is derived from the Program or any part thereof, to be licensed as a whole at no charge"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC0-1.0", "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related "
+                "Rights (defined below) upon the creator"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("BSD-2-Clause", "documentation and/or other materials provided with the distribution. This software is provided by the"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this "
+                     "software without specific prior written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "for any purpose with or without fee is hereby granted. The software is provided"),
+    ("Zlib", "In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
 

@@ -27,3 +27,22 @@ def test_long_notices_may_differ_a_little(table, monkeypatch):
     for most in (licenses.MAX_LISTED_SHINGLES, 3):
         monkeypatch.setattr(licenses, "MAX_LISTED_SHINGLES", most)
         assert [r["doc_id"] for r in licenses.find_licenses(docs, templates).collect()] == [1]
+
+
+def test_standard_headers_name_their_own_licence(table):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+              "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+              "version.")
+    texts = [("GPL-2.0", header.format("General Public License", "2")), ("GPL-3.0", header.format("General Public License", "3")),
+             ("LGPL-2.1", header.format("Lesser General Public License", "2.1")),
+             ("LGPL-3.0", header.format("Lesser General Public License", "3")),
+             ("AGPL-3.0", header.format("Affero General Public License", "3")),
+             ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                     "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                     "copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+             ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                         "rights to this work.")]
+    templates = table(licenses.NOTICES, "license_id string, text string")
+    docs = table([(i, f"intro {text} outro") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = licenses.find_licenses(docs, templates).collect()
+    assert sorted((r["doc_id"], r["license_id"]) for r in got) == [(i, name) for i, (name, _) in enumerate(texts)]
