@@ -191,10 +191,10 @@ class LanguageModels:
         return [self.predict(own) for own in words]
 
     def predict(self, words: list[str]) -> tuple[str, float, bool]:
-        """(language, confidence from 0 to 1, rejected)."""
+        """(language, confidence from 0 to 1, rejected). Without any model, only texts without letters are rejected."""
         costs = self.cross_entropies(words)
         if costs is None:
-            return UNKNOWN, 0.0, True
+            return UNKNOWN, 0.0, not words
         best = int(costs.argmin())
         # How the languages' chances compare for ten letters of such a text.
         score = 1 / np.exp(10 * (costs[best] - costs)).sum()

@@ -13,7 +13,10 @@ from cartwise.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents whose language the models reject, those without letters included."""
+    """Drops documents whose language the models reject, those without letters included.
+
+    If no document to learn from has a language, only those without letters go.
+    """
     found = language.identify(docs, language.fit_languages(docs))
     return found.where(~F.col("rejected")).select(*docs.columns)
 

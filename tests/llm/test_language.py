@@ -64,3 +64,8 @@ def test_odd_documents(table):
     got = [(r["lang_pred"], r["rejected"]) for r in language.identify(odd, models).collect()]
     assert got == [("und", True), ("und", True), ("b", False), (got[3][0], True), ("a", False)]
     assert language.identify(odd, language.fit_languages(odd.limit(0))).where("lang_pred = 'und'").count() == 5
+
+
+def test_without_labels_only_texts_without_letters_are_rejected():
+    found = language.LanguageModels({}).predict_all(["A clean text", "12 _ 3!", None])
+    assert found == [("und", 0.0, False), ("und", 0.0, True), ("und", 0.0, True)]
