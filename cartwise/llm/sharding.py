@@ -26,7 +26,7 @@ SEED = 17
 #: Bytes that a row takes beside its text.
 ROW_BYTES = 16
 #: Rows that one task sorts, about.
-PART_ROWS = 500_000
+PART_ROWS = 20_000
 
 
 def _before(sizes: DataFrame, *group: str) -> DataFrame:
