@@ -33,8 +33,9 @@ LONGEST = 1
 PERCENT = 10
 MIN_WORDS = 20
 SEED = 2024
-#: Rows that one task sorts, about, and rows that choose the splitters of a segment.
-SEGMENT_ROWS = 500_000
+#: Rows of a segment, about, until there are this many segments, and rows for each that choose the splitters.
+SEGMENT_ROWS = 20_000
+SEGMENTS = 2_000
 SAMPLES = 50
 
 #: A-Z in lower case; ASCII characters other than letters and digits part the words.
@@ -128,9 +129,9 @@ def rank_by_regular_sampling(rows: DataFrame, keys: list[str], limit: int, segme
     the same result each time they are read, as a written table does.
     """
     total = rows.count()
-    segments = math.ceil(total / segment_rows)
-    # Each run gives every step-th row, and the last row of a started step.
-    step = max(1, segment_rows // SAMPLES)
+    segments = min(math.ceil(total / segment_rows), SEGMENTS)
+    # Each run gives every step-th row, and the last row of a started step: about SAMPLES a segment and one a run.
+    step = max(1, total // max(segments * SAMPLES, 1))
 
     def regular(batches):
         at, last = 0, None
