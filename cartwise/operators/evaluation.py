@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.quantiles import exact_quantiles
 from ..functions.scan import running_sums
+from ..session import materialize
 
 KEYS = ["customerId", "productId"]
 METRIC_ORDER = ["mAP", "avg_precision", "precision", "recall", "f1", "accuracy", "roc_auc"]
@@ -29,20 +30,22 @@ def score_steps(scored: DataFrame, group_cols: Sequence[str] = (), score: str =
                 label: str = "label") -> DataFrame:
     """One row per (group, distinct score) with rows n, positives pos and the
     running totals n_cum / pos_cum over scores >= this one."""
-    steps = (scored.groupBy(*group_cols, score)
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(_label_int(label)).cast("long").alias("pos"))
-             .withColumn("_neg", -F.col(score)))
-    return running_sums(steps, ["_neg"], ["n", "pos"], partition_cols=list(group_cols)).drop("_neg")
+    steps = scored.groupBy(*group_cols, score).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_label_int(label)).cast("long").alias("pos"))
+    return _with_running_totals(steps, group_cols, score)
 
 
-def average_precision(scored: DataFrame, group_cols: Sequence[str] = ("customerId",),
-                      score: str = "score", label: str = "label") -> DataFrame:
-    """rows, positives and ap per group; ap is null for a group with no positive.
+def _with_running_totals(steps: DataFrame, group_cols: Sequence[str], score: str) -> DataFrame:
+    """Adds n_cum and pos_cum. One customer's scores fit a plain window; larger groups are split into ranges."""
+    if "customerId" in group_cols:
+        above = Window.partitionBy(*group_cols).orderBy(F.col(score).desc())
+        return steps.withColumns({f"{c}_cum": F.sum(c).over(above) for c in ("n", "pos")})
+    return running_sums(steps.withColumn("_neg", -F.col(score)), ["_neg"], ["n", "pos"],
+                        partition_cols=list(group_cols)).drop("_neg")
 
-    AP = sum over distinct scores t (highest first) of
-    (positives at t / all positives) * (positives >= t / rows >= t).
-    """
-    steps = score_steps(scored, group_cols, score, label)
+
+def _precision_of_steps(steps: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """rows, positives and ap per group of score steps with running totals."""
     agg = steps.groupBy(*group_cols).agg(
         F.sum("n").cast("long").alias("rows"),
         F.sum("pos").cast("long").alias("positives"),
@@ -51,6 +54,16 @@ def average_precision(scored: DataFrame, group_cols: Sequence[str] = ("customerI
                       F.try_divide(F.col("_num"), F.col("positives").cast("double")).alias("ap"))
 
 
+def average_precision(scored: DataFrame, group_cols: Sequence[str] = ("customerId",),
+                      score: str = "score", label: str = "label") -> DataFrame:
+    """rows, positives and ap per group; ap is null for a group with no positive.
+
+    AP = sum over distinct scores t (highest first) of
+    (positives at t / all positives) * (positives >= t / rows >= t).
+    """
+    return _precision_of_steps(score_steps(scored, group_cols, score, label), group_cols)
+
+
 def customer_average_precision(scored: DataFrame, score: str = "score",
                                label: str = "label") -> DataFrame:
     """AP of every customer with at least one positive (others are excluded)."""
@@ -119,23 +132,36 @@ def confusion_matrix(scored: DataFrame, threshold: float = 0.5, score: str = "sc
     )).alias("cell")).select("cell.*")
 
 
-def metric_report(scored: DataFrame, split_col: str = "split", score: str = "score",
-                  label: str = "label") -> DataFrame:
-    """Seven metrics per split in long form (split, metric, value)."""
-    maps = mean_average_precision(scored, [split_col], score, label).select(split_col, "map")
-    gap = (average_precision(scored, [split_col], score, label)
-           .select(split_col, F.col("ap").alias("avg_precision")))
-    thr = threshold_metrics_from_counts(
-        confusion_counts(scored, 0.5, [split_col], score, label), [split_col])
-    splits = scored.select(split_col).distinct()
-    wide = (splits.join(maps, split_col, "left").join(gap, split_col, "left")
-            .join(thr, split_col, "left"))
+def metric_report(scored: DataFrame, groups: Sequence[str] = ("split",), splits: DataFrame | None = None,
+                  score: str = "score", label: str = "label") -> DataFrame:
+    """Seven metrics for each combination of groups, in long form (*groups, metric, value).
+
+    Rows are reduced once to their number by group, customer and score; that
+    table is written, and all metrics come from it. `splits` lists the groups to
+    report, with or without rows; by default those of scored.
+    """
+    groups = list(groups)
+    steps = materialize(scored.groupBy(*groups, "customerId", score).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_label_int(label)).cast("long").alias("pos")), "score-steps")
+    own = [*groups, "customerId"]
+    maps = (_precision_of_steps(_with_running_totals(steps, own, score), own).where("positives > 0")
+            .groupBy(*groups).agg(F.avg("ap").alias("map")))
+    levels = steps.groupBy(*groups, score).agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"))
+    whole = _precision_of_steps(_with_running_totals(levels, groups, score), groups).select(
+        *groups, F.col("ap").alias("avg_precision"))
+    hit, negatives = F.col(score) > 0.5, F.col("n") - F.col("pos")
+    counts = steps.groupBy(*groups).agg(
+        F.sum(F.when(hit, F.col("pos"))).alias("tp"), F.sum(F.when(hit, negatives)).alias("fp"),
+        F.sum(F.when(~hit, negatives)).alias("tn"), F.sum(F.when(~hit, F.col("pos"))).alias("fn"))
+    splits = steps.select(*groups).distinct() if splits is None else splits
+    thresholds = threshold_metrics_from_counts(splits.join(counts, groups, "left").fillna(0), groups)
+    wide = thresholds.join(maps, groups, "left").join(whole, groups, "left")
     cols = {"mAP": "map", "avg_precision": "avg_precision", "precision": "precision",
             "recall": "recall", "f1": "f1", "accuracy": "accuracy",
             "roc_auc": "roc_auc_at_threshold"}
-    return wide.select(split_col, F.explode(F.array(*[
+    return wide.select(*groups, F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value"))
-        for m, c in cols.items()])).alias("m")).select(split_col, "m.metric", "m.value")
+        for m, c in cols.items()])).alias("m")).select(*groups, "m.metric", "m.value")
 
 
 def class_totals(scored: DataFrame, label: str = "label") -> tuple[int, int]:

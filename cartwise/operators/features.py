@@ -2,24 +2,27 @@
 
 Purchase features only ever see history (purchases before the cutoff). Fitted
 state is a handful of scalars (the median birth year, the customer count N)
-plus lookup tables keyed by customer, product, type or brand; attaching them
-to label pairs is a chain of equi-joins, so `transform` is one lazy plan and
-the output has exactly one row per label row.
+plus five tables keyed by customer, product or both; label pairs are joined to
+them, so `transform` is one lazy plan and the output has exactly one row per
+label row.
 
 `level` ranges over productId, productType and brand.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.spread import sample_spread
 from ..session import materialize
-from .customers import DEFAULT_KEPT_COUNTRIES, country_indicators, enrich_customers
+from .cleaning import UNKNOWN_COUNTRY
+from .customers import DEFAULT_KEPT_COUNTRIES, country_indicators, median_birth_year
 from .labels import DEFAULT_AS_OF, DEFAULT_CUTOFF, PAIR, history
 from .products import brand_embedding, days_on_site, relative_price
 
@@ -120,23 +123,9 @@ def view_count_lookups(views: DataFrame, products: DataFrame) -> dict[str, DataF
     return {"pair": pairs, "type": by_type, "brand": by_brand}
 
 
-def materialized_view_lookups(views: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The view lookups written once: pair counts first, then the type and
-    brand roll-ups from the written pair table."""
-    pairs = materialize(view_count_lookups(views, products)["pair"], "views-pair")
-    attrs = products.select("productId", "productType", "brand")
-    rolled = pairs.join(attrs, "productId", "inner")
-    by_type = (rolled.filter(F.col("productType").isNotNull()).groupBy("customerId", "productType")
-               .agg(F.sum("productId_viewCount").alias("productType_viewCount")))
-    by_brand = (rolled.filter(F.col("brand").isNotNull()).groupBy("customerId", "brand")
-                .agg(F.sum("productId_viewCount").alias("brand_viewCount")))
-    return {"pair": pairs, "type": materialize(by_type, "views-type"), "brand": materialize(by_brand, "views-brand")}
-
-
-def attach_view_counts(pairs: DataFrame, views: DataFrame, products: DataFrame,
-                       lookups: dict[str, DataFrame] | None = None) -> DataFrame:
+def attach_view_counts(pairs: DataFrame, views: DataFrame, products: DataFrame) -> DataFrame:
     """Add the three view counts to label pairs; missing counts are 0."""
-    look = lookups or view_count_lookups(views, products)
+    look = view_count_lookups(views, products)
     attrs = products.select("productId", F.col("productType").alias("_type"), F.col("brand").alias("_brand"))
     out = (pairs.join(look["pair"], PAIR, "left")
            .join(attrs, "productId", "left")
@@ -211,125 +200,133 @@ SIMILARITY_FEATURES = [
 ]
 
 
+VIEW_FEATURES = ["productId_viewCount", "productType_viewCount", "brand_viewCount"]
+
+# What a pair gets where a table has no row for it.
+FILLS = {"newCustomer": True, "isFemale": 0, "country": UNKNOWN_COUNTRY, "isPremier": False, "total_customerPurchases": 0,
+         **dict.fromkeys(VIEW_FEATURES, 0), "onSale_customerPurchases": 0.0,
+         **{f"{level}_customerPurchaseRate": 0.0 for level in LEVELS}, **dict.fromkeys(SIMILARITY_FEATURES, 0.0)}
+
+
 @dataclass
 class FeatureModel:
-    """Fitted lookups; `transform` attaches them to any label pairs."""
+    """Fitted feature tables; `transform` joins any label pairs to them.
 
-    products: DataFrame
-    customers: DataFrame
-    training_labels: DataFrame
-    views: DataFrame
+    All that depends on the product alone is in one table, `items`, so label
+    rows never meet on a brand or product type, of which one may hold a large
+    share of them. The others are `people` (by customer) and `pairs`, `types`
+    and `brands` (by customer and product, product type or brand).
+    """
+
+    tables: dict[str, DataFrame]
+    median_year: int | None
     n_customers: int
-    popularity: DataFrame
-    totals: DataFrame
-    affinity: DataFrame
-    similarity: dict[str, DataFrame] = field(default_factory=dict)
-    view_lookups: dict[str, DataFrame] = field(default_factory=dict)
-    history: DataFrame | None = None
-    kept_countries: tuple = DEFAULT_KEPT_COUNTRIES
-    as_of: object = DEFAULT_AS_OF
-
-    def refit(self, training_labels: DataFrame, history_rows: DataFrame) -> "FeatureModel":
-        """The same lookups refitted for other training labels.
-
-        Only the lookups that depend on the training labels (the median birth
-        year and item popularity) change; the rest are history- or
-        catalogue-only and are shared, which is what makes per-fold fits cheap.
-        """
-        import copy
-        other = copy.copy(self)
-        other.training_labels = training_labels
-        other.popularity = item_popularity(history_rows, self.products, self.customers,
-                                           training_labels, self.n_customers)
-        other.popularity = materialize(other.popularity, "popularity")
-        return other
+    kept_countries: tuple[str, ...]
+    similarity: bool
 
     def feature_columns(self) -> list[str]:
-        cols = list(BASE_FEATURES)
-        if self.similarity:
-            cols += SIMILARITY_FEATURES
-        cols += [f"country__{c}" for c in [*self.kept_countries, "Other"]]
-        return cols
-
-    def transform(self, pairs: DataFrame, label_col: str | None = "purchased") -> DataFrame:
-        """One feature row per row of pairs (customerId, productId[, label])."""
-        keep = [*PAIR] + ([label_col] if label_col and label_col in pairs.columns else [])
-        base = pairs.select(*keep)
-        people = enrich_customers(base, self.customers, self.training_labels)
-        prod = self.products.select("productId", "productType", "brand", "price", "onSale")
-        ages = days_on_site(self.products, self.as_of)
-        df = (people.join(prod, "productId", "left").join(ages, "productId", "left"))
-        df = attach_view_counts(df, self.views, self.products, self.view_lookups or None)
+        similar = SIMILARITY_FEATURES if self.similarity else []
+        return [*BASE_FEATURES, *similar, *(f"country__{c}" for c in [*self.kept_countries, "Other"])]
+
+    def transform(self, pairs: DataFrame, label_col: str | None = "purchased", views: bool = True,
+                  keep: Sequence[str] = ()) -> DataFrame:
+        """One feature row per row of pairs (customerId, productId[, label]).
+
+        Without `views`, pairs brings the three view counts itself. `keep` names
+        attributes to return beside the features.
+        """
+        own = [*PAIR] + ([label_col] if label_col and label_col in pairs.columns else [])
+        t = self.tables if views else {k: v.drop(*VIEW_FEATURES) for k, v in self.tables.items()}
+        df = (pairs.select(*own, *([] if views else VIEW_FEATURES)).join(t["items"], "productId", "left")
+              .join(t["people"], "customerId", "left").join(t["pairs"], PAIR, "left")
+              .join(t["types"], ["customerId", "productType"], "left").join(t["brands"], ["customerId", "brand"], "left"))
         floor = math.log10(1.0 / max(self.n_customers, 1))
-        for lv in LEVELS:
-            pop = (self.popularity.filter(F.col("level") == lv)
-                   .select(F.col("value").alias(f"_pv_{lv}"), F.col("log_rate").alias(f"{lv}_logOverallCustomerPurchaseRate")))
-            df = (df.withColumn(f"_pv_{lv}", F.col(lv).cast("string"))
-                  .join(pop, f"_pv_{lv}", "left").drop(f"_pv_{lv}")
-                  .withColumn(f"{lv}_logOverallCustomerPurchaseRate",
-                              F.coalesce(F.col(f"{lv}_logOverallCustomerPurchaseRate"), F.lit(floor))))
-            aff = (self.affinity.filter(F.col("level") == lv)
-                   .select("customerId", F.col("value").alias(f"_av_{lv}"),
-                           F.col("rate").alias(f"{lv}_customerPurchaseRate")))
-            df = (df.withColumn(f"_av_{lv}", F.col(lv).cast("string"))
-                  .join(aff, ["customerId", f"_av_{lv}"], "left").drop(f"_av_{lv}")
-                  .withColumn(f"{lv}_customerPurchaseRate",
-                              F.coalesce(F.col(f"{lv}_customerPurchaseRate"), F.lit(0.0))))
-        df = (df.join(self.totals, "customerId", "left")
-              .withColumn("total_customerPurchases", F.coalesce("total_customerPurchases", F.lit(0)).cast("long"))
-              .withColumn("onSale_customerPurchases",
-                          F.coalesce("onSale_customerPurchases", F.lit(0.0)).cast("double")))
-        if self.similarity:
-            s = self.similarity
-            df = (df.join(s["spend"], ["customerId", "productType"], "left")
-                  .join(s["types"], "productType", "left")
-                  .join(s["relative"], "productId", "left")
-                  .join(s["female"], "brand", "left")
-                  .join(s["embedding"], "brand", "left"))
-            df = df.fillna(0.0, subset=SIMILARITY_FEATURES)
-        df = country_indicators(df, self.kept_countries)
-        return df.select(*keep, *self.feature_columns())
+        fills = {**FILLS, "yearOfBirth": self.median_year,
+                 **{f"{level}_logOverallCustomerPurchaseRate": floor for level in LEVELS}}
+        df = country_indicators(df.fillna({c: v for c, v in fills.items() if c in df.columns and v is not None}),
+                                self.kept_countries)
+        return df.select(*own, *keep, *self.feature_columns())
+
+    def refit(self, training_labels: DataFrame, history_rows: DataFrame, products: DataFrame,
+              customers: DataFrame) -> "FeatureModel":
+        """The same tables for other training labels.
+
+        Only item popularity and the median birth year depend on the labels;
+        history_rows is what fit_features wrote as `history`.
+        """
+        popularity = item_popularity(history_rows, products, customers, training_labels, self.n_customers)
+        items = _with_popularity(self.tables["items"].drop(*(f"{lv}_logOverallCustomerPurchaseRate" for lv in LEVELS)),
+                                 materialize(popularity, "popularity"))
+        return replace(self, tables={**self.tables, "items": materialize(items, "items")},
+                       median_year=median_birth_year(customers, training_labels).first()["median_year"])
+
+    def save(self, path: str) -> None:
+        """Writes the tables and settings into a new folder."""
+        for name, table in self.tables.items():
+            table.write.parquet(f"{path}/{name}")
+        about = {"median_year": self.median_year, "n_customers": self.n_customers,
+                 "kept_countries": self.kept_countries, "similarity": self.similarity}
+        table.sparkSession.createDataFrame([(json.dumps(about),)], "about string").write.parquet(f"{path}/about")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
+        about = json.loads(spark.read.parquet(f"{path}/about").first()["about"])
+        tables = {name: spark.read.parquet(f"{path}/{name}") for name in ("items", "people", "pairs", "types", "brands")}
+        return cls(tables, **{**about, "kept_countries": tuple(about["kept_countries"])})
+
+
+def _level(table: DataFrame, level: str, keys: list[str], value: str, name: str) -> DataFrame:
+    """One level of a table with the columns level and value, keyed by the level's own column."""
+    kind = "long" if level == "productId" else "string"
+    return table.where(F.col("level") == level).select(*keys, F.col("value").cast(kind).alias(level), F.col(value).alias(name))
+
+
+def _with_popularity(items: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Adds the popularity of each product, its type and its brand; products known from purchases alone included."""
+    for level in LEVELS:
+        table = _level(popularity, level, [], "log_rate", f"{level}_logOverallCustomerPurchaseRate")
+        items = items.join(table, level, "full_outer" if level == "productId" else "left")
+    return items
 
 
 def fit_features(customers: DataFrame, products: DataFrame, purchases: DataFrame, views: DataFrame,
                  training_labels: DataFrame, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF,
-                 similarity: bool = True, kept_countries=DEFAULT_KEPT_COUNTRIES,
-                 write_lookups: bool = False) -> FeatureModel:
-    """Fit lookups on training label pairs and history purchases only.
-
-    `products` and `purchases` are the cleaned tables (prices in pence). With
-    `write_lookups`, the enriched history and every lookup are written once to
-    the checkpoint folder, which pays off when the model transforms several
-    label sets in separate jobs (folds, train then score); a single plan that
-    transforms two sets reuses the shared lookup subplans anyway.
+                 similarity: bool = True, kept_countries=DEFAULT_KEPT_COUNTRIES) -> tuple[FeatureModel, DataFrame]:
+    """Fits the feature tables on training label pairs and history purchases only.
+
+    `products` and `purchases` are the cleaned tables (prices in pence). Every
+    table is written once, so all later transforms read it. Also returns the
+    history rows, which `refit` needs.
     """
-    hist = history(purchases, cutoff)
-    if write_lookups:
-        hist = materialize(enrich_history(hist, products, customers), "history")
+    hist = materialize(enrich_history(history(purchases, cutoff), products, customers), "history")
     n_customers = customers.count()
-    model = FeatureModel(
-        products=products, customers=customers, training_labels=training_labels, views=views,
-        n_customers=n_customers,
-        popularity=item_popularity(hist, products, customers, training_labels, n_customers),
-        totals=customer_totals(hist, products),
-        affinity=customer_affinity(hist, products),
-        kept_countries=tuple(kept_countries), as_of=as_of, history=hist)
+    popularity = materialize(item_popularity(hist, products, customers, training_labels, n_customers), "popularity")
+    affinity = materialize(customer_affinity(hist, products), "affinity")
+
+    items = products.select("productId", "productType", "brand", "price", "onSale").join(
+        days_on_site(products, as_of), "productId")
     if similarity:
         types = materialize(type_profile(hist, products, customers), "type-profile")
-        model.similarity = {
-            "spend": customer_type_spend(hist, products, types),
-            "types": types,
-            "relative": relative_price(products),
-            "female": brand_female_share(hist, products, customers),
-            "embedding": brand_embedding(products),
-        }
-    if write_lookups:
-        # Each lookup is written once to the checkpoint folder: every later
-        # transform (train, predict, each fold) scans it instead of re-deriving
-        # it from purchases, views and the catalogue, and lineage stays short.
-        model.popularity = materialize(model.popularity, "popularity")
-        model.totals = materialize(model.totals, "totals")
-        model.affinity = materialize(model.affinity, "affinity")
-        model.view_lookups = materialized_view_lookups(views, products)
-        model.similarity = {k: materialize(v, k) for k, v in model.similarity.items()}
-    return model
+        items = (items.join(relative_price(products), "productId").join(types, "productType", "left")
+                 .join(brand_female_share(hist, products, customers), "brand", "left")
+                 .join(brand_embedding(products), "brand", "left"))
+
+    gender = F.when(F.col("isFemale"), 1).when(~F.col("isFemale"), -1).otherwise(0)
+    people = customers.select("customerId", F.lit(False).alias("newCustomer"), gender.alias("isFemale"), "yearOfBirth",
+                              "country", "isPremier").join(customer_totals(hist, products), "customerId", "full_outer")
+
+    pairs = materialize(view_count_lookups(views, products)["pair"], "views")
+    viewed = pairs.join(products.select("productId", "productType", "brand"), "productId")
+    tables = {"items": _with_popularity(items, popularity), "people": people}
+    for name, level in (("pairs", "productId"), ("types", "productType"), ("brands", "brand")):
+        keys = ["customerId", level]
+        seen = pairs if level == "productId" else viewed.where(F.col(level).isNotNull()).groupBy(*keys).agg(
+            F.sum("productId_viewCount").alias(f"{level}_viewCount"))
+        tables[name] = seen.join(_level(affinity, level, ["customerId"], "rate", f"{level}_customerPurchaseRate"), keys,
+                                 "full_outer")
+    if similarity:
+        tables["types"] = tables["types"].join(customer_type_spend(hist, products, types), ["customerId", "productType"],
+                                               "full_outer")
+    tables = {name: materialize(table, name) for name, table in tables.items()}
+    median = median_birth_year(customers, training_labels).first()["median_year"]
+    return FeatureModel(tables, median, n_customers, tuple(kept_countries), similarity), hist

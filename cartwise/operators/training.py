@@ -1,19 +1,16 @@
-"""Training and scoring of purchase classifiers with MLlib.
+"""Scaling of features, and a random forest trained with MLlib.
 
 Keys (customerId, productId) stay on every row but are never features. Feature
-columns are standardised with training-side statistics only, assembled into a
-vector and fed to MLlib's distributed tree learners. Scores are the
-positive-class probability, read from the probability vector as a column.
+columns are standardised with training-side statistics only. Scores are the
+positive-class probability.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -21,45 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions.spread import sample_spread
 
-# Final boosted-tree settings: learning rate, trees, depth and row subsample.
-# A child must hold at least 4 rows: the counterpart of a minimum child
-# hessian weight of 1 under logistic loss (hessians are at most 1/4 per row).
-# It also bounds tree size, and MLlib keeps every tree's nodes on the driver.
-FINAL_SETTINGS = {"stepSize": 0.01, "maxIter": 1000, "maxDepth": 10, "subsamplingRate": 0.8,
-                  "minInstancesPerNode": 4}
-
-# Hyperparameters that have an MLlib counterpart (name -> GBTClassifier param).
-PARAM_MAP = {
-    "learning_rate": "stepSize", "n_estimators": "maxIter", "max_depth": "maxDepth",
-    "subsample": "subsamplingRate", "colsample_bynode": "featureSubsetStrategy",
-    "min_split_loss": "minInfoGain", "min_child_weight": "minInstancesPerNode",
-    "max_bins": "maxBins", "min_rows_per_leaf": "minInstancesPerNode",
-}
-UNSUPPORTED = {"reg_alpha", "reg_lambda", "colsample_bytree", "colsample_bylevel", "sampling_method"}
-
-
-def to_mllib_params(params: dict) -> dict:
-    """Translate boosting hyperparameter names to GBTClassifier params.
-
-    Parameters with no MLlib counterpart are rejected rather than ignored.
-    """
-    out = {}
-    for k, v in params.items():
-        if k in UNSUPPORTED:
-            raise ValueError(f"{k} has no counterpart in MLlib's GBTClassifier")
-        name = PARAM_MAP.get(k, k)
-        if k == "min_child_weight":
-            v = max(1, math.ceil(4 * float(v)))  # a row's hessian is at most 1/4
-        if name in ("maxIter", "maxDepth", "maxBins", "minInstancesPerNode"):
-            v = int(v)
-        elif name in ("stepSize", "subsamplingRate", "minInfoGain", "minWeightFractionPerNode"):
-            v = float(v)
-        elif name == "featureSubsetStrategy":
-            v = "all" if str(v) in ("1", "1.0") else str(v)  # "1" would mean one feature
-        out[name] = v
-    return out
-
-
 def feature_stats(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
     """Mean and sample stddev of each column over the training rows (one pass)."""
     aggs = []
@@ -106,15 +64,6 @@ def _pipeline(estimator, features: Sequence[str]) -> Pipeline:
     return Pipeline(stages=[assembler, estimator])
 
 
-def train_boosted_trees(train: DataFrame, features: Sequence[str], label: str = "purchased",
-                        seed: int = 42, **params) -> PipelineModel:
-    """Fit a gradient-boosted tree classifier (final settings by default)."""
-    settings = {**FINAL_SETTINGS, **to_mllib_params(params)}
-    gbt = GBTClassifier(featuresCol="features", labelCol="_y", seed=seed, **settings)
-    data = spread_rows(train.withColumn("_y", F.col(label).cast("double")))
-    return _pipeline(gbt, features).fit(data)
-
-
 def train_forest(train: DataFrame, features: Sequence[str], label: str = "purchased",
                  seed: int = 42, num_trees: int = 100, **params) -> PipelineModel:
     """Fit a random forest baseline (per-split feature subsets)."""
@@ -130,16 +79,3 @@ def score(model: PipelineModel, df: DataFrame, name: str = "score") -> DataFrame
     prob = vector_to_array(F.col("probability")).getItem(1)
     return out.select(*df.columns, prob.alias(name))
 
-
-def split_counts(model: PipelineModel, features: Sequence[str]) -> dict[str, int]:
-    """Internal nodes per feature over all trees of a fitted tree ensemble.
-
-    Read from the model's printed tree structure, where every internal node
-    appears once as an "If (feature i ...)" line.
-    """
-    text = model.stages[-1].toDebugString
-    counts: dict[str, int] = {}
-    for idx in re.findall(r"If \(feature (\d+) ", text):
-        name = features[int(idx)]
-        counts[name] = counts.get(name, 0) + 1
-    return counts

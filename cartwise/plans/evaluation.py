@@ -124,7 +124,7 @@ def metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scored = scored_training(spark, data_dir).withColumn(
         "split", F.when(F.col("customerId") % 3 == 0, F.lit("valid")).otherwise(F.lit("train")))
-    return ev.metric_report(scored)
+    return ev.metric_report(scored, splits=spark.createDataFrame([("train",), ("valid",)], "split string"))
 
 
 METRIC_REPORT_SQL = SCORED_SQL + """,
@@ -144,14 +144,16 @@ c AS (SELECT split, count_if(label AND score > 0.5)::DOUBLE AS tp,
              count_if(NOT label AND score > 0.5)::DOUBLE AS fp,
              count_if(NOT label AND score <= 0.5)::DOUBLE AS tn,
              count_if(label AND score <= 0.5)::DOUBLE AS fn FROM sp GROUP BY 1),
-splits AS (SELECT DISTINCT split FROM sp)
+splits AS (SELECT * FROM (VALUES ('train'), ('valid')) t(split))
 SELECT s.split, m.metric, m.value FROM splits s
-LEFT JOIN m1 ON m1.split = s.split LEFT JOIN m2 ON m2.split = s.split LEFT JOIN c ON c.split = s.split,
+LEFT JOIN m1 ON m1.split = s.split LEFT JOIN m2 ON m2.split = s.split
+JOIN (SELECT s.split, coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp, coalesce(tn, 0) AS tn, coalesce(fn, 0) AS fn
+      FROM splits s LEFT JOIN c ON c.split = s.split) c ON c.split = s.split,
 LATERAL (VALUES ('mAP', m1.v), ('avg_precision', m2.v),
   ('precision', CASE WHEN c.tp + c.fp = 0 THEN 0 ELSE c.tp / (c.tp + c.fp) END),
   ('recall', CASE WHEN c.tp + c.fn = 0 THEN 0 ELSE c.tp / (c.tp + c.fn) END),
   ('f1', CASE WHEN 2 * c.tp + c.fp + c.fn = 0 THEN 0 ELSE 2 * c.tp / (2 * c.tp + c.fp + c.fn) END),
-  ('accuracy', (c.tp + c.tn) / (c.tp + c.tn + c.fp + c.fn)),
+  ('accuracy', (c.tp + c.tn) / nullif(c.tp + c.tn + c.fp + c.fn, 0)),
   ('roc_auc', (c.tp / nullif(c.tp + c.fn, 0) + c.tn / nullif(c.tn + c.fp, 0)) / 2)) m(metric, value)
 """
 

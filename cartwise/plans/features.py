@@ -215,15 +215,6 @@ WHERE p.productType IS NOT NULL
 """
 
 
-def feature_model(spark: SparkSession, data_dir: str, training_labels: DataFrame | None = None,
-                  cutoff=DEFAULT_CUTOFF, similarity: bool = True) -> fe.FeatureModel:
-    """Fit the feature lookups on (by default) all of labels_training."""
-    t = load_tables(spark, data_dir)
-    labels = t.labels_training if training_labels is None else training_labels
-    return fe.fit_features(t.customers, clean_products(t.products), clean_purchases(t.purchases),
-                           t.product_views, labels, cutoff=cutoff, similarity=similarity)
-
-
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per training and per prediction label pair.
 
@@ -231,7 +222,8 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     column tells the two sets apart.
     """
     t = load_tables(spark, data_dir)
-    model = feature_model(spark, data_dir)
+    model, _ = fe.fit_features(t.customers, clean_products(t.products), clean_purchases(t.purchases), t.product_views,
+                               t.labels_training)
     train = model.transform(t.labels_training).withColumn("split", F.lit("train"))
     predict = (model.transform(t.labels_predict.select("customerId", "productId"), None)
                .withColumn("purchased", F.lit(None).cast("boolean")).withColumn("split", F.lit("predict")))

@@ -12,11 +12,11 @@ import json
 import logging
 import random
 import time
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators import evaluation as ev
 from ..operators import features as fe
@@ -25,24 +25,36 @@ from ..operators import neighbours as nb
 from ..operators import resample as rs
 from ..operators import training as tr
 from ..operators.cleaning import clean_products, clean_purchases
-from ..operators.labels import history
-from ..session import scratch_path, work_dir
+from ..operators.customers import DEFAULT_KEPT_COUNTRIES, OTHER, country_indicators
+from ..operators.labels import pair_view_counts, target_window
+from ..operators.trees import EXTRA_TREES, RANDOM_FOREST, TreeSettings, fit_trees, score_trees
+from ..session import materialize, scratch_path, work_dir
 from ..sources.export import read_predictions, write_predictions
 from ..sources.staging import is_complete, read_staged, stage_tables
 from ..sources.versioned import exists, latest_version, new_version_path, read_latest, write_version
-from ..sources.tables import load_tables
+from ..sources.tables import TABLE_NAMES, load_tables
 
 log = logging.getLogger(__name__)
 
 KEYS = ["customerId", "productId"]
 LABEL = "purchased"
 
-# Settings for the many fits inside cross-validation and search: the final
-# model's depth and subsample with fewer, larger boosting steps.
-CV_SETTINGS = {"learning_rate": 0.1, "n_estimators": 20, "max_depth": 6, "subsample": 0.8}
+# Settings for the many fits inside cross-validation and search: fewer, larger boosting steps.
+CV_SETTINGS = TreeSettings(learning_rate=0.1, n_estimators=60, max_depth=6)
 
 # Default search grid (parameter name -> values to draw from).
-DEFAULT_GRID = {"max_depth": [4, 6], "learning_rate": [0.1, 0.3]}
+DEFAULT_GRID = {"learning_rate": [0.05, 0.2], "min_split_loss": [0.0, 1.0], "max_depth": [4, 6], "subsample": [0.7, 1.0],
+                "n_estimators": [30, 60], "scale_pos_weight": [1.0]}
+#: Search runs that are trained side by side.
+SEARCH_BATCH = 8
+
+# The feature sets that compare_feature_sets sets side by side: columns, and countries with a column of their own.
+FEATURE_SETS = {
+    "initial": (fe.BASE_FEATURES, ("United Kingdom", "France", "United States", "Germany", "Australia", "Russia", "Italy",
+                                   "Spain", "Denmark", "Unknown")),
+    "improved": ([c for c in fe.BASE_FEATURES + fe.SIMILARITY_FEATURES
+                  if c not in ("newCustomer", "isPremier", "productId_customerPurchaseRate")], DEFAULT_KEPT_COUNTRIES),
+}
 
 
 def _work_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -82,24 +94,19 @@ def fold_features(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: in
     labels = t.labels_training.join(fold_table(spark, data_dir, n_folds, seed), "customerId", "inner")
     products, purchases = clean_products(t.products), clean_purchases(t.purchases)
     base = None
-    parts = {}
+    parts = {(k, role): f"{root}/fold={k}/role={role}" for k in range(n_folds) for role in ("train", "valid")}
     for k in range(n_folds):
-        train_path, valid_path = f"{root}/fold={k}/role=train", f"{root}/fold={k}/role=valid"
-        parts[(k, "train")], parts[(k, "valid")] = train_path, valid_path
-        if is_complete(spark, train_path) and is_complete(spark, valid_path):
+        sides = {"train": labels.filter(F.col("fold") != k), "valid": labels.filter(F.col("fold") == k)}
+        missing = [role for role in sides if not is_complete(spark, parts[k, role])]
+        if not missing:
             continue
-        train_labels = labels.filter(F.col("fold") != k).drop("fold")
-        valid_labels = labels.filter(F.col("fold") == k).drop("fold")
         if base is None:
-            base = fe.fit_features(t.customers, products, purchases, t.product_views, train_labels,
-                                   similarity=similarity, write_lookups=True)
-            model = base
+            model, hist = base = fe.fit_features(t.customers, products, purchases, t.product_views, sides["train"],
+                                                 similarity=similarity)
         else:
-            model = base.refit(train_labels, base.history)
-        if not is_complete(spark, train_path):
-            write_version(model.transform(train_labels), train_path)
-        if not is_complete(spark, valid_path):
-            write_version(model.transform(valid_labels), valid_path)
+            model = base[0].refit(sides["train"], hist, products, t.customers)
+        for role in missing:
+            write_version(model.transform(sides[role], keep=["country"]), parts[k, role])
     out = None
     for (k, role), path in parts.items():
         part = read_latest(spark, path).withColumn("fold", F.lit(k)).withColumn("role", F.lit(role))
@@ -108,7 +115,7 @@ def fold_features(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: in
 
 
 def _feature_cols(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in (*KEYS, LABEL, "fold", "role", "split")]
+    return [c for c in df.columns if c not in (*KEYS, LABEL, "fold", "role", "split", "country")]
 
 
 def _prepare(train: DataFrame, others: list[DataFrame], cols: list[str]):
@@ -131,53 +138,78 @@ def resample(df: DataFrame, method: str, features: list[str], seed: int) -> Data
     raise ValueError(f"unknown resampler {method}")
 
 
-def fit_model(train: DataFrame, features: list[str], estimator: str, seed: int, params: dict):
-    """Fit 'gbt' (boosted trees) or 'forest' (random forest) on prepared rows."""
-    if estimator == "gbt":
-        return tr.train_boosted_trees(train, features, LABEL, seed=seed, **{**CV_SETTINGS, **params})
-    if estimator == "forest":
-        return tr.train_forest(train, features, LABEL, seed=seed, **params)
-    raise ValueError(f"unknown estimator {estimator}")
+def _fold_rows(spark: SparkSession, data_dir: str, n_folds: int, seed: int, resampler: str,
+               features: Sequence[str] | None, kept_countries: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
+    """Rows to learn from and to check on, for every fold, and their feature columns.
+
+    Standardised with the training side's statistics; only that side is
+    rebalanced. Written once.
+    """
+    store = fold_features(spark, data_dir, n_folds, seed)
+    if kept_countries:
+        store = country_indicators(store.drop(*(c for c in store.columns if c.startswith("country__"))), kept_countries)
+    countries = [f"country__{c}" for c in [*(kept_countries or DEFAULT_KEPT_COUNTRIES), OTHER]]
+    cols = [*features, *countries] if features else _feature_cols(store)
+    parts = []
+    for k in range(n_folds):
+        train, valid = (store.where((F.col("fold") == k) & (F.col("role") == role)).select(*KEYS, LABEL, *cols)
+                        for role in ("train", "valid"))
+        train, valid = _prepare(train, [valid], cols)
+        parts += [part.withColumns({"fold": F.lit(k), "split": F.lit(split)}) for part, split in (
+            (resample(train, resampler, cols, seed + k), "train"), (valid, "valid"))]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return materialize(rows, "fold-rows"), cols
+
+
+def evaluate_runs(rows: DataFrame, cols: Sequence[str], runs: Mapping[int, TreeSettings], n_folds: int) -> DataFrame:
+    """(run, fold, split, metric, value, seconds) of every run's model on every fold.
+
+    rows are those of _fold_rows. The models of all runs and folds are trained
+    side by side, each row is scored once by each model that it belongs to, and
+    seconds is the training time of the model.
+    """
+    settings = {run * n_folds + k: s for run, s in runs.items() for k in range(n_folds)}
+    own = F.explode(F.array(*[F.lit(run * n_folds) for run in runs]))
+    rows = rows.withColumn("model", own).withColumn("model", F.col("model") + F.col("fold"))
+    trees = materialize(fit_trees(rows.where("split = 'train'"), cols, settings, LABEL), "trees")
+    scored = score_trees(trees, rows, cols, [m for m, s in settings.items() if s.forest]).withColumnRenamed(LABEL, "label")
+    metrics = ev.metric_report(scored, ["model", "split"])
+    times = trees.groupBy("model").agg(F.max("seconds").alias("seconds"))
+    return metrics.join(times, "model", "left").select(
+        F.floor(F.col("model") / n_folds).cast("int").alias("run"), (F.col("model") % n_folds).alias("fold"), "split",
+        "metric", "value", "seconds")
+
+
+def _evaluate(spark: SparkSession, data_dir: str, runs: Mapping[str, TreeSettings], n_folds: int, seed: int,
+              resampler: str = "under", features: Sequence[str] | None = None,
+              kept_countries: Sequence[str] | None = None) -> DataFrame:
+    """(name, fold, split, metric, value) of each named run; the time of each fold is logged and kept."""
+    rows, cols = _fold_rows(spark, data_dir, n_folds, seed, resampler, features, kept_countries)
+    found = materialize(evaluate_runs(rows, cols, dict(enumerate(runs.values())), n_folds), "metrics")
+    found = found.withColumn("name", F.element_at(F.array(*map(F.lit, runs)), F.col("run") + 1))
+    times = (found.select("name", "fold", F.lit(resampler).alias("resampler"), F.lit(len(cols)).alias("features"), "seconds")
+             .distinct())
+    times.write.mode("append").parquet(_work_dir(spark, data_dir, "fold-times"))
+    for r in times.collect():
+        log.info("%s, fold %d trained in %.1f s", r["name"], r["fold"], r["seconds"])
+    return found.withColumn("features", F.lit(len(cols))).drop("run", "seconds")
 
 
 def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = 42,
-                   params: dict | None = None, timings: list | None = None, estimator: str = "gbt",
-                   resampler: str = "under") -> DataFrame:
-    """Per fold: standardise, resample the training side, fit, score both sides.
+                   settings: TreeSettings = CV_SETTINGS, resampler: str = "under",
+                   features: Sequence[str] | None = None) -> DataFrame:
+    """(fold, split, metric, value): seven metrics for both sides of every fold.
 
-    Returns (fold, split, metric, value) for the seven metrics; elapsed seconds
-    per fold are logged and appended to `timings` when given.
+    `features` are the columns to learn from beside the country columns, all by default.
     """
-    store = fold_features(spark, data_dir, n_folds, seed)
-    results, run_times = [], []
-    for k in range(n_folds):
-        start = time.time()
-        train = store.filter((F.col("fold") == k) & (F.col("role") == "train")).drop("fold", "role")
-        valid = store.filter((F.col("fold") == k) & (F.col("role") == "valid")).drop("fold", "role")
-        cols = _feature_cols(train)
-        train_s, valid_s = _prepare(train, [valid], cols)
-        balanced = resample(train_s, resampler, cols, seed + k)
-        model = fit_model(balanced, cols, estimator, seed, params or {})
-        scored = (tr.score(model, balanced).withColumn("split", F.lit("train"))
-                  .unionByName(tr.score(model, valid_s).withColumn("split", F.lit("valid"))))
-        metrics = ev.metric_report(scored.withColumnRenamed(LABEL, "label"))
-        rows = metrics.collect()
-        elapsed = time.time() - start
-        log.info("fold %d trained and scored in %.1f s", k, elapsed)
-        if timings is not None:
-            timings.append((k, elapsed))
-        results.extend((k, r["split"], r["metric"], r["value"]) for r in rows)
-        run_times.append((k, estimator, resampler, json.dumps(params or {}, sort_keys=True), elapsed))
-    # Elapsed seconds per fold are kept beside the fold features for later review.
-    (spark.createDataFrame(run_times, "fold int, estimator string, resampler string, params string, seconds double")
-     .write.mode("append").parquet(_work_dir(spark, data_dir, "cv-timings")))
-    return spark.createDataFrame(results, "fold int, split string, metric string, value double")
-
-
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("run", T.IntegerType()), T.StructField("params", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("params_key", T.StringType()), T.StructField("valid_map", T.DoubleType()),
-    T.StructField("train_map", T.DoubleType())])
+    found = _evaluate(spark, data_dir, {"boosted trees": settings}, n_folds, seed, resampler, features)
+    return found.select("fold", "split", "metric", "value")
+
+
+LEDGER = ("run int, params map<string, string>, params_key string, valid_map double, train_map double, "
+          "train_avg_precision double, valid_avg_precision double, seconds double")
 
 
 def _draws(grid: dict, n_runs: int, seed: int) -> list[dict]:
@@ -186,37 +218,90 @@ def _draws(grid: dict, n_runs: int, seed: int) -> list[dict]:
     return [{n: grid[n][rng.randrange(len(grid[n]))] for n in names} for _ in range(n_runs)]
 
 
+def _search_ledger(spark: SparkSession, data_dir: str, grid: dict, seed: int) -> str:
+    """The folder of a search's ledger."""
+    tag = hashlib.sha1(json.dumps(grid, sort_keys=True).encode()).hexdigest()[:8]
+    return _work_dir(spark, data_dir, f"search-{seed}-{tag}")
+
+
 def random_search(spark: SparkSession, data_dir: str, grid: dict | None = None, n_runs: int = 100,
                   seed: int = 42, ledger_dir: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Random draws from a grid, each new combination cross-validated.
 
-    Finished runs are appended to a Parquet ledger; a restarted search with
-    the same seed replays the draws, skips combinations already in the ledger
-    and trains only the rest. `stop_after` ends the search after that many
-    new trainings (to resume later).
+    Runs are trained in batches and appended to a Parquet ledger when all their
+    folds are done; a restarted search with the same seed replays the draws,
+    skips combinations already in the ledger and trains only the rest.
+    `stop_after` ends the search after that many new trainings (to resume later).
     """
     grid = grid or DEFAULT_GRID
-    ledger = ledger_dir or _work_dir(spark, data_dir, f"search-{seed}-" + hashlib.sha1(
-        json.dumps(grid, sort_keys=True).encode()).hexdigest()[:8])
-    done: dict[str, int] = {}
+    ledger = ledger_dir or _search_ledger(spark, data_dir, grid, seed)
+    seen = set()
     if exists(spark, ledger):
-        for r in spark.read.schema(LEDGER_SCHEMA).parquet(ledger).select("run", "params_key").collect():
-            done[r["params_key"]] = r["run"]
-    trained = 0
+        seen = {r["params_key"] for r in spark.read.schema(LEDGER).parquet(ledger).select("params_key").collect()}
+    waiting = {}
     for run, draw in enumerate(_draws(grid, n_runs, seed)):
         key = json.dumps({k: str(v) for k, v in draw.items()}, sort_keys=True)
-        if key in done:
-            continue
-        if stop_after is not None and trained >= stop_after:
-            break
-        metrics = cross_validate(spark, data_dir, seed=seed, params=draw)
-        means = {r["split"]: r["m"] for r in metrics.filter(F.col("metric") == "mAP")
-                 .groupBy("split").agg(F.avg("value").alias("m")).collect()}
-        row = [(run, {k: str(v) for k, v in draw.items()}, key, means.get("valid"), means.get("train"))]
-        spark.createDataFrame(row, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
-        done[key] = run
-        trained += 1
-    return leaderboard(spark.read.schema(LEDGER_SCHEMA).parquet(ledger))
+        if key not in seen:
+            seen.add(key)
+            waiting[run] = (draw, key)
+    waiting = dict(list(waiting.items())[:stop_after])
+    if waiting:
+        rows, cols = _fold_rows(spark, data_dir, 3, seed, "under", None, None)
+    for at in range(0, len(waiting), SEARCH_BATCH):
+        batch = dict(list(waiting.items())[at:at + SEARCH_BATCH])
+        found = evaluate_runs(rows, cols, {run: replace(CV_SETTINGS, **draw) for run, (draw, _) in batch.items()}, 3)
+        about = spark.createDataFrame([(run, {k: str(v) for k, v in draw.items()}, key) for run, (draw, key) in batch.items()],
+                                      "run int, params map<string, string>, params_key string")
+        means = found.groupBy("run").agg(
+            *[F.avg(F.when((F.col("split") == split) & (F.col("metric") == metric), F.col("value"))).alias(name)
+              for split, metric, name in (("valid", "mAP", "valid_map"), ("train", "mAP", "train_map"),
+                                          ("train", "avg_precision", "train_avg_precision"),
+                                          ("valid", "avg_precision", "valid_avg_precision"))],
+            F.avg("seconds").alias("seconds"))
+        about.join(means, "run").select(*[c.split()[0] for c in (
+            "run", "params", "params_key", "valid_map", "train_map", "train_avg_precision", "valid_avg_precision",
+            "seconds")]).coalesce(1).write.mode("append").parquet(ledger)
+    return _ranked(spark.read.schema(LEDGER).parquet(ledger)).select("run", "params", "valid_map", "train_map", "rank")
+
+
+def _ranked(ledger: DataFrame) -> DataFrame:
+    """Runs with their rank by validation mAP (ties: earlier run first)."""
+    # The ledger has one row per tried combination, bounded by the grid size.
+    order = Window.orderBy(F.col("valid_map").desc_nulls_last(), F.col("run"))
+    return ledger.dropDuplicates(["params_key"]).withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def leaderboard(spark: SparkSession, data_dir: str, grid: dict | None = None, seed: int = 42,
+                ledger_dir: str | None = None) -> DataFrame:
+    """The ten best runs in the ledger of random_search, which runs first if there is none."""
+    ledger = ledger_dir or _search_ledger(spark, data_dir, grid or DEFAULT_GRID, seed)
+    if not exists(spark, ledger):
+        random_search(spark, data_dir, grid, seed=seed, ledger_dir=ledger)
+    return _ranked(spark.read.schema(LEDGER).parquet(ledger)).where("rank <= 10").select(
+        "rank", "run", "params", "train_map", "valid_map", "train_avg_precision", "valid_avg_precision", "seconds")
+
+
+CLASSIFIERS = {"boosted_trees": CV_SETTINGS, "random_forest": RANDOM_FOREST, "extra_trees": EXTRA_TREES}
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str, classifiers: Mapping[str, TreeSettings] | None = None,
+                        n_folds: int = 3, seed: int = 42) -> DataFrame:
+    """Fold means of seven metrics for each classifier, trained on every row without rebalancing."""
+    found = _evaluate(spark, data_dir, classifiers or CLASSIFIERS, n_folds, seed, "none")
+    return stack_results(found.withColumnRenamed("name", "classifier"), ["classifier"])
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str, drop: Sequence[str] = (), n_folds: int = 3,
+                         seed: int = 42) -> DataFrame:
+    """Fold means of seven metrics of the boosted model on the initial and the improved features.
+
+    Features named in `drop` are left out of both sets.
+    """
+    parts = [_evaluate(spark, data_dir, {name: CV_SETTINGS}, n_folds, seed, "none",
+                       [c for c in features if c not in drop], countries) for name, (features, countries) in
+             FEATURE_SETS.items()]
+    found = parts[0].unionByName(parts[1]).withColumnRenamed("name", "feature_set")
+    return stack_results(found, ["feature_set", "features"]).select("feature_set", "split", "metric", "features", "value")
 
 
 def compare_resamplers(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = 42,
@@ -239,15 +324,6 @@ def stack_results(results: DataFrame, run_cols: list[str]) -> DataFrame:
     return results.groupBy(*run_cols, "split", "metric").agg(F.avg("value").alias("value"))
 
 
-def leaderboard(ledger: DataFrame) -> DataFrame:
-    """Rank runs by validation mAP (ties: earlier run first)."""
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("valid_map").desc_nulls_last(), F.col("run"))
-    # The ledger has one row per tried combination, bounded by the grid size.
-    return (ledger.dropDuplicates(["params_key"]).withColumn("rank", F.row_number().over(w).cast("int"))
-            .select("run", "params", "valid_map", "train_map", "rank"))
-
-
 def _holdout_split(spark: SparkSession, data_dir: str, seed: int):
     """Feature rows of folds other than 0 (train) and fold 0 (held out)."""
     store = fold_features(spark, data_dir, 3, seed)
@@ -256,47 +332,25 @@ def _holdout_split(spark: SparkSession, data_dir: str, seed: int):
     return train, valid
 
 
-def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return _work_dir(spark, data_dir, f"models/{name}")
-
-
-def _saved_model(spark, base: str) -> str | None:
-    """Latest fully saved model version under `base` (its metadata committed)."""
-    return latest_version(spark, base, marker="metadata/_SUCCESS")
-
-
-def _load_or_fit(spark, base: str, fit) -> PipelineModel:
-    """Load the latest saved model under `base`, or fit and save a new version.
-
-    The returned model is always the one read back from storage, so every
-    later scoring uses exactly the saved model.
-    """
-    path = _saved_model(spark, base)
-    if path is None:
-        path = new_version_path(base)
-        fit().save(path)
-    return PipelineModel.load(path)
-
-
-def train_boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42, n_trees: int = 100,
-                        learning_rate: float = 0.01, max_depth: int = 10, subsample: float = 0.8) -> DataFrame:
-    """Boosted trees on undersampled folds 1-2; scores of every fold-0 pair.
-
-    Final settings except the tree count: a quicker hold-out fit (pass
-    n_trees=1000 for the full model).
-    """
-    train, valid = _holdout_split(spark, data_dir, seed)
+def _holdout_trees(spark: SparkSession, data_dir: str, settings: TreeSettings) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Boosted trees learnt from undersampled folds 1 and 2 (fitted once), scaled rows of fold 0, and feature names."""
+    train, valid = _holdout_split(spark, data_dir, settings.seed)
     cols = _feature_cols(train)
     train_s, valid_s = _prepare(train, [valid], cols)
-    tag = f"gbt-{seed}-{n_trees}-{learning_rate}-{max_depth}-{subsample}"
+    path = _work_dir(spark, data_dir, "models/holdout-" + _tag(settings))
+    if not is_complete(spark, path):
+        write_version(fit_trees(rs.undersample(train_s, LABEL, KEYS, settings.seed), cols, settings, LABEL), path)
+    return read_latest(spark, path), valid_s, cols
 
-    def fit():
-        balanced = rs.undersample(train_s, LABEL, KEYS, seed)
-        return tr.train_boosted_trees(balanced, cols, LABEL, seed=seed, n_estimators=n_trees,
-                                      learning_rate=learning_rate, max_depth=max_depth, subsample=subsample)
 
-    model = _load_or_fit(spark, _model_path(spark, data_dir, tag), fit)
-    return tr.score(model, valid_s).select(*KEYS, "score")
+def _tag(settings: TreeSettings) -> str:
+    return hashlib.sha1(repr(settings).encode()).hexdigest()[:10]
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Boosted trees with the final settings on undersampled folds 1-2; scores of every fold-0 pair."""
+    trees, valid, cols = _holdout_trees(spark, data_dir, settings)
+    return score_trees(trees, valid, cols).select(*KEYS, "score")
 
 
 def train_forest(spark: SparkSession, data_dir: str, seed: int = 42, num_trees: int = 100) -> DataFrame:
@@ -308,17 +362,11 @@ def train_forest(spark: SparkSession, data_dir: str, seed: int = 42, num_trees:
     return tr.score(model, valid_s).select(*KEYS, "score")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, seed: int = 42, n_trees: int = 100,
-                       learning_rate: float = 0.01, max_depth: int = 10, subsample: float = 0.8) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Splits per feature in the boosted model of train_boosted_trees."""
-    train, valid = _holdout_split(spark, data_dir, seed)
-    cols = _feature_cols(train)
-    tag = f"gbt-{seed}-{n_trees}-{learning_rate}-{max_depth}-{subsample}"
-    base = _model_path(spark, data_dir, tag)
-    if _saved_model(spark, base) is None:
-        train_boosted_trees(spark, data_dir, seed, n_trees, learning_rate, max_depth, subsample)
-    counts = tr.split_counts(PipelineModel.load(_saved_model(spark, base)), cols)
-    return spark.createDataFrame(sorted(counts.items()), "feature string, splits long")
+    trees, _, cols = _holdout_trees(spark, data_dir, settings)
+    name = F.element_at(F.array(*map(F.lit, cols)), F.col("feature") + 1)
+    return trees.where("feature >= 0").groupBy(name.alias("feature")).agg(F.count("*").alias("splits"))
 
 
 def baseline_scores(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = 42) -> DataFrame:
@@ -378,53 +426,124 @@ def tomek_links(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
     return nb.tomek_links(train_s, cols, LABEL, KEYS, seed)
 
 
-def _final_model(spark: SparkSession, data_dir: str, seed: int, n_trees: int, learning_rate: float,
-                 max_depth: int, subsample: float):
-    """Stage tables, fit features on all training pairs, undersample, train and save."""
-    staged = _work_dir(spark, data_dir, "staged")
-    stage_tables(spark, data_dir, staged)
-    customers = read_staged(spark, staged, "customers")
-    products = read_staged(spark, staged, "products")
-    purchases = read_staged(spark, staged, "purchases")
-    views = read_staged(spark, staged, "product_views")
-    labels = read_staged(spark, staged, "labels_training")
-    predict = read_staged(spark, staged, "labels_predict")
-    features = fe.fit_features(customers, products, purchases, views, labels, write_lookups=True)
-    train = features.transform(labels)
-    cols = features.feature_columns()
-    pred = features.transform(predict.select(*KEYS), None)
-    stats = tr.feature_stats(train, cols)
-    train_s = tr.as_numeric(tr.apply_standardise(train, stats), cols)
-    pred_s = tr.as_numeric(tr.apply_standardise(pred, stats), cols)
-    tag = f"final-{seed}-{n_trees}-{learning_rate}-{max_depth}-{subsample}"
+@dataclass
+class PurchaseModel:
+    """All that scoring needs: feature tables, scaling, trees and the true purchase rate."""
+
+    features: fe.FeatureModel
+    scaling: dict[str, tuple[float | None, float | None]]
+    trees: DataFrame
+    true_prior: float
+
+    def feature_rows(self, pairs: DataFrame, views: bool = True) -> DataFrame:
+        """Scaled feature rows of (customerId, productId) pairs."""
+        cols = list(self.scaling)
+        return tr.as_numeric(tr.apply_standardise(self.features.transform(pairs, None, views), self.scaling), cols)
+
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Scores feature rows, before the correction for balanced training."""
+        return score_trees(self.trees, rows, list(self.scaling), name=name)
+
+    def purchase_probability(self, rows: DataFrame) -> DataFrame:
+        """(customerId, productId, purchase_probability) of feature rows."""
+        p = ev.adjust_prior(F.col("probability"), self.true_prior, 0.5) if self.true_prior else F.lit(0.0)
+        return self.score(rows).select(*KEYS, p.alias("purchase_probability"))
+
+    @classmethod
+    def fit(cls, features: fe.FeatureModel, labels: DataFrame, settings: TreeSettings) -> "PurchaseModel":
+        """Learns from all positive pairs and as many negative ones."""
+        train, cols = materialize(features.transform(labels), "features"), features.feature_columns()
+        scaling = tr.feature_stats(train, cols)
+        balanced = rs.undersample(tr.as_numeric(tr.apply_standardise(train, scaling), cols), LABEL, KEYS, settings.seed)
+        prior = train.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
+        return cls(features, scaling, materialize(fit_trees(balanced, cols, settings, LABEL), "trees"), prior)
+
+    def save(self, path: str) -> None:
+        """Writes a new folder. The trees come last, so a model with trees is whole."""
+        self.features.save(f"{path}/features")
+        about = json.dumps({"scaling": self.scaling, "true_prior": self.true_prior})
+        self.trees.sparkSession.createDataFrame([(about,)], "about string").write.parquet(f"{path}/about")
+        self.trees.write.parquet(f"{path}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PurchaseModel":
+        about = json.loads(spark.read.parquet(f"{path}/about").first()["about"])
+        return cls(fe.FeatureModel.load(spark, f"{path}/features"), about["scaling"], spark.read.parquet(f"{path}/trees"),
+                   about["true_prior"])
+
+
+def final_model(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> PurchaseModel:
+    """The saved model of these tables and settings; fitted and saved first if there is none."""
+    base = _work_dir(spark, data_dir, "models/final-" + _tag(settings))
+    path = latest_version(spark, base, marker="trees/_SUCCESS")
+    if path is None:
+        tables = _staged(spark, data_dir)
+        labels = tables["labels_training"]
+        features, _ = fe.fit_features(*(tables[n] for n in ("customers", "products", "purchases", "product_views")), labels)
+        path = new_version_path(base)
+        PurchaseModel.fit(features, labels, settings).save(path)
+    return PurchaseModel.load(spark, path)
 
-    def fit():
-        balanced = rs.undersample(train_s, LABEL, KEYS, seed)
-        return tr.train_boosted_trees(balanced, cols, LABEL, seed=seed, n_estimators=n_trees,
-                                      learning_rate=learning_rate, max_depth=max_depth, subsample=subsample)
 
-    model = _load_or_fit(spark, _model_path(spark, data_dir, tag), fit)
-    true_prior = labels.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
-    return model, pred_s, true_prior
+def _staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The staged tables, written first if need be."""
+    staged = _work_dir(spark, data_dir, "staged")
+    stage_tables(spark, data_dir, staged)
+    return {name: read_staged(spark, staged, name) for name in TABLE_NAMES}
 
 
-def predict_purchases(spark: SparkSession, data_dir: str, seed: int = 42, n_trees: int = 1000,
-                      learning_rate: float = 0.01, max_depth: int = 10, subsample: float = 0.8,
+def predict_purchases(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings(),
                       out_dir: str | None = None) -> DataFrame:
     """End to end: score every prediction pair, correct for the balanced prior, export CSV."""
-    model, pred_s, true_prior = _final_model(spark, data_dir, seed, n_trees, learning_rate, max_depth, subsample)
-    scored = tr.score(model, pred_s, "s").select(
-        *KEYS, ev.adjust_prior(F.col("s"), true_prior, 0.5).alias("purchase_probability"))
+    model = final_model(spark, data_dir, settings)
+    rows = model.feature_rows(_staged(spark, data_dir)["labels_predict"])
     path = out_dir or scratch_path(spark, "predictions")
-    write_predictions(scored, path)
+    write_predictions(model.purchase_probability(rows), path)
     return read_predictions(spark, path)
 
 
-def score_saved_model(spark: SparkSession, data_dir: str, seed: int = 42, n_trees: int = 1000,
-                      learning_rate: float = 0.01, max_depth: int = 10, subsample: float = 0.8) -> DataFrame:
-    """Load the saved final model and score the prediction feature rows."""
-    _, pred_s, _ = _final_model(spark, data_dir, seed, n_trees, learning_rate, max_depth, subsample)
-    tag = f"final-{seed}-{n_trees}-{learning_rate}-{max_depth}-{subsample}"
-    model = PipelineModel.load(_saved_model(spark, _model_path(spark, data_dir, tag)))
-    return tr.score(model, pred_s, "probability").select(
-        *KEYS, "probability", (F.col("probability") > 0.5).alias("predicted"))
+def score_saved_model(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Scores the prediction feature rows with the saved final model; nothing is fitted if it exists."""
+    model = final_model(spark, data_dir, settings)
+    rows = model.feature_rows(_staged(spark, data_dir)["labels_predict"])
+    return model.score(rows).select(*KEYS, "probability", (F.col("probability") > 0.5).alias("predicted"))
+
+
+def scoring_throughput(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Rows per second at which the saved model scores all prediction feature rows.
+
+    The clock runs from reading the written feature rows until every row has its class.
+    """
+    model = final_model(spark, data_dir, settings)
+    rows = materialize(model.feature_rows(_staged(spark, data_dir)["labels_predict"]), "features")
+    scored = model.score(rows)
+    start = time.time()
+    total, positives = scored.agg(F.count("probability"), F.count_if(F.col("probability") > 0.5)).first()
+    seconds = time.time() - start
+    return spark.createDataFrame([(total, positives, seconds, total / seconds)],
+                                 "rows long, positives long, seconds double, rows_per_second double")
+
+
+HIT_RATES = (1, 2, 3, 5, 10)
+
+
+def test_set_report(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """How well the final predictions, view counts and a constant rank what the scored customers bought."""
+    t = load_tables(spark, data_dir)
+    bought = target_window(t.purchases).select(*KEYS).distinct().withColumn("label", F.lit(True))
+    scored = (predict_purchases(spark, data_dir, settings).join(pair_view_counts(t.product_views), KEYS, "left")
+              .join(bought, KEYS, "left").fillna({"views": 0, "label": False}))
+    kinds = {"model": F.col("purchase_probability"), "view_count": F.col("views").cast("double"), "constant": F.lit(0.0)}
+    scored = materialize(scored.select(*KEYS, "label", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kind"), v.alias("score")) for k, v in kinds.items()])).alias("s")).select(
+        *KEYS, "label", "s.*"), "test-scores")
+    maps = {r["kind"]: r for r in ev.mean_average_precision(scored, ["kind"]).collect()}
+    order = Window.partitionBy("kind", "customerId").orderBy(F.col("score").desc(), "productId")
+    first_hit = (scored.withColumn("place", F.row_number().over(order)).where("label").groupBy("kind", "customerId")
+                 .agg(F.min("place").alias("place")))
+    hits = {r["kind"]: r for r in first_hit.groupBy("kind").agg(
+        *[F.avg((F.col("place") <= n).cast("double")).alias(f"hit_rate_{n}") for n in HIT_RATES]).collect()}
+    buyers = maps["model"]["customers"] if maps else 0
+    rows = [("mAP", buyers, *(maps[k]["map"] if maps else None for k in kinds))]
+    rows += [(m, buyers, *(hits[k][m] if hits else None for k in kinds)) for m in (f"hit_rate_{n}" for n in HIT_RATES)]
+    return spark.createDataFrame(rows, "metric string, customers long, model double, view_count double, constant double")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.scan import global_positions
+from ..functions.spread import sample_spread
 from ..operators.cleaning import clean_customers, clean_purchases
 from ..operators.labels import PAIR, pair_view_counts
 from ..sources.tables import VIEW_COUNTERS, load_tables
@@ -208,7 +209,7 @@ def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = load_tables(spark, data_dir).products
     x = F.col("price").cast("double")
-    stats = p.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("s")).first()
+    stats = p.agg(F.count(x).alias("n"), sample_spread(x).alias("s")).first()
     n, s = stats["n"], stats["s"]
     grid = F.array(*[F.lit(g) for g in DENSITY_GRID])
     if not n or n < 2 or not s:

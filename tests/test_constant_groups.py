@@ -6,8 +6,9 @@ import os
 from conftest import data_dir
 from cartwise.functions.quantiles import exact_quantiles
 from cartwise.operators.products import zscore_within
-from cartwise.operators.training import apply_standardise, feature_stats, to_mllib_params
+from cartwise.operators.training import apply_standardise, feature_stats
 from cartwise.plans.cleaning import stage_tables
+from cartwise.plans.profiling import price_density
 from cartwise.session import work_dir
 
 
@@ -22,9 +23,13 @@ def test_quantile_on_a_rank_takes_its_value(spark):
     assert exact_quantiles(scores, "s", [28 / 100, 0.29]) == [0.0, 1.0]
 
 
-def test_boosting_parameters():
-    assert to_mllib_params({"min_child_weight": 1, "colsample_bynode": 1}) == {
-        "minInstancesPerNode": 4, "featureSubsetStrategy": "all"}
+def test_equal_prices_have_no_density(spark, tmp_path):
+    products = spark.range(98).selectExpr("id AS productId", "'1' AS brand", "'1' AS productType",
+                                          "CAST(1 AS DECIMAL(12, 2)) AS price", "true AS onSale",
+                                          "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS dateOnSite")
+    products.repartition(2).write.parquet(f"{tmp_path}/products.parquet")
+    density = price_density(spark, str(tmp_path)).collect()
+    assert len(density) == 150 and {r["density"] for r in density} == {None}
 
 
 def test_second_staging_writes_nothing(spark):

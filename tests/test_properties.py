@@ -235,7 +235,9 @@ def test_export_overwrites(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="export-"), "preds")
     n1 = features.export_predictions(spark, folder, out).count()
     n2 = features.export_predictions(spark, folder, out).count()
-    assert n1 == n2 == load_tables(spark, folder).labels_predict.count()
+    plain = spark.read.option("header", True).csv(out)
+    assert n1 == n2 == plain.count() == load_tables(spark, folder).labels_predict.count()
+    assert plain.columns == ["customerId", "productId", "purchase_probability"]
 
 
 def test_cross_validation_beats_constant(spark, small):
@@ -261,19 +263,3 @@ def test_random_search_resumes(spark, small):
     assert sorted(r["rank"] for r in final) == list(range(1, len(final) + 1))
     kept = {r["run"]: r["valid_map"] for r in final}
     assert kept[first[0]["run"]] == first[0]["valid_map"]
-
-
-def test_forest_beats_constant_and_importance_counts_nodes(spark, small):
-    from pyspark.ml import PipelineModel
-
-    labels = load_tables(spark, small).labels_training
-    fold0 = labels.join(modelling.fold_table(spark, small).filter("fold = 0"), "customerId", "left_semi")
-    truth = fold0.select(*KEYS, F.col("purchased").alias("label"))
-    forest = modelling.train_forest(spark, small, num_trees=20).join(truth, KEYS)
-    const = evaluation.ev.mean_average_precision(forest.withColumn("score", F.lit(0.0))).first()["map"]
-    assert evaluation.ev.mean_average_precision(forest).first()["map"] > const
-    imp = modelling.feature_importance(spark, small, n_trees=5).toPandas()
-    base = modelling._model_path(spark, small, "gbt-42-5-0.01-10-0.8")
-    gbm = PipelineModel.load(modelling._saved_model(spark, base)).stages[-1]
-    internal = sum((t.numNodes - 1) // 2 for t in gbm.trees)
-    assert imp.splits.sum() == internal and not set(imp.feature) & {"customerId", "productId", "purchased"}
