@@ -2,15 +2,14 @@
 
 Inputs are read with a declared schema rather than an inferred one, so a
 column's type never depends on its data. Parquet is the default format; the
-raw comma-separated exports (with a header row, flags as 0/1 or true/false and
-`\\N` for a missing listing date) are read through the same schemas.
+raw comma-separated exports are read through the same schemas.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,30 +88,46 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name])
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a raw comma-separated export with a header row.
+#: How raw text files are written: quotes are doubled, and quoted text may hold line breaks.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+#: Stands for "nothing between commas" while reading, which quoted empty text is not.
+_NOTHING = "\u0000nothing"
+
+
+def _strict(text: Column, kind: T.DataType, name: str) -> Column:
+    """Text converted to the declared type; a value that does not fit ends the job."""
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.BooleanType):
+        low = F.lower(text)
+        value = F.when(low.isin("1", "true"), F.lit(True)).when(low.isin("0", "false"), F.lit(False))
+    elif isinstance(kind, T.DecimalType):  # a cast would round further decimals away
+        value = F.when(text.try_cast("decimal(38, 18)") == text.try_cast(kind), text.try_cast(kind))
+    else:
+        value = text.try_cast(kind)
+    missing = text.isNull() | ((text == r"\N") if isinstance(kind, T.TimestampNTZType) else F.lit(False))
+    problem = F.raise_error(F.concat(F.lit(f"{name} is not {kind.simpleString()}: "), text)).cast(kind)
+    return F.when(missing, F.lit(None)).when(value.isNull(), problem).otherwise(value)
 
-    Columns are matched by header name. Flags may be written 0/1 or
-    true/false, `\\N` means missing, and timestamps are naive.
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    r"""Reads raw comma-separated files with a header row as a table of the declared types.
+
+    Columns are matched by header name; all files of a folder have the same
+    header. Nothing between commas is null and quoted empty text is empty text;
+    in times, `\N` is null as well. Flags are 0/1 or true/false. A value that does
+    not fit its declared type, or a row with too few or too many fields, ends the
+    job. Columns that aren't declared must be whole numbers. As text may hold line
+    breaks, a file is read by one task: export large tables as many files.
     """
-    schema = SCHEMAS[name]
-    raw = (spark.read.option("header", True).option("nullValue", "\\N")
-           .option("inferSchema", False).csv(path))
-    out = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.BooleanType):
-            low = F.lower(F.trim(c))
-            c = (F.when(low.isin("1", "true", "t", "yes"), F.lit(True))
-                  .when(low.isin("0", "false", "f", "no"), F.lit(False)))
-        elif isinstance(f.dataType, T.TimestampNTZType):
-            c = F.to_timestamp_ntz(c)
-        else:
-            c = c.cast(f.dataType)
-        out.append(c.alias(f.name))
-    extra = [F.col(f"`{c}`").cast("int").alias(c) for c in raw.columns
-             if c not in schema.fieldNames()]
-    return raw.select(*out, *extra)
+    options = {**CSV_FORMAT, "multiLine": True, "nullValue": _NOTHING, "emptyValue": ""}
+    header = spark.read.options(**options).csv(path).columns
+    raw = spark.read.options(**options, mode="FAILFAST", enforceSchema=False).schema(
+        T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(path)
+    declared = {f.name: f.dataType for f in SCHEMAS[name]}
+    extra = {c: T.IntegerType() for c in header if c not in declared}
+    return raw.select(*[_strict(F.col(f"`{c}`"), kind, f"{name}.{c}").alias(c) for c, kind in {**declared, **extra}.items()])
 
 
 @dataclass
