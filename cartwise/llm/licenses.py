@@ -1,18 +1,21 @@
 """Finding licence notices in documents.
 
 Documents are read in overlapping windows a little longer than the templates of
-a size class. Windows and templates get MinHash values of their 5-word shingles;
-each value is a band, and one equal band makes a window a candidate. A template
-of which four fifths lie in a window has a similarity of at least 0.45 with it, so
-that 12 bands miss fewer than one in a thousand. Candidates are then checked
-exactly: at least 0.8 of the template's shingles must stand in the window.
+a size class. Of a window only those 5-word shingles count that some template of
+the class has, and windows with too few of them for any template are passed over,
+which nearly all are. The rest and the templates get MinHash values; each value is
+a band, and one equal band makes a window a candidate. A template of which four
+fifths lie in a window has a similarity of at least 0.45 with it, so that 12 bands
+miss fewer than one in a thousand. Candidates are then checked exactly: at least
+0.8 of the template's shingles must stand in the window. Notices of sister licences
+differ in a word or two, so of matches that overlap only the best ones count.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.decontamination import BREAKS
@@ -23,7 +26,7 @@ BANDS = 12
 CONTAINMENT = 0.8
 #: Each size class of templates, and each window beyond it, is longer by this factor.
 GROWTH = 1.25
-#: Up to so many template shingles are used to pass over documents that share none.
+#: Up to so many template shingles are sent to every task as a set; beyond it they are joined.
 MAX_LISTED_SHINGLES = 20_000
 
 #: SPDX name, full name, and version in SPDX and in notices.
@@ -86,10 +89,14 @@ def _words() -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce("text", F.lit(""))), BREAKS), "")
 
 
-def _hashed() -> Column:
+def _shingle(at: Column) -> Column:
+    return F.xxhash64(*(F.get("words", at + k) for k in range(SHINGLE)))
+
+
+def _places() -> Column:
+    """Where shingles start."""
     last = F.size("words") - SHINGLE
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-        *(F.get("words", i + k) for k in range(SHINGLE))))).otherwise(F.array().cast("array<bigint>"))
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
 def _bands(shingles: Column) -> Column:
@@ -104,50 +111,59 @@ def _size_class(size: Column) -> Column:
     return F.ceil(F.log(size.cast("double")) / math.log(GROWTH) - 1e-9).cast("int")
 
 
+def _best_at_each_place(found: DataFrame) -> DataFrame:
+    """Of matches that overlap, those with the largest containment."""
+    text = ["doc_id", "text_key"]
+    before = Window.partitionBy(*text).orderBy("start", "end", "license_id").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.col("start") >= F.max("end").over(before), F.lit(True))
+    places = found.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(
+        Window.partitionBy(*text).orderBy("start", "end", "license_id").rowsBetween(Window.unboundedPreceding, 0)))
+    best = F.max("containment").over(Window.partitionBy(*text, "place"))
+    return places.withColumn("best", best).where("containment = best")
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """(doc_id, license_id, start_word, containment): the best place of each licence in each document.
 
-    templates has license_id and text; those under 5 words can't be found. A
-    document without a notice has no row, nor has a null or short text. Repeated
-    rows give one. Other columns are ignored.
+    templates has license_id and text; those under 5 words can't be found. Where
+    notices of several licences match, the best match counts, or all that are
+    equally good. A document without a notice has no row, nor has a null or short
+    text. Repeated rows give one. Other columns are ignored.
     """
     known = (templates.select("license_id", _words().alias("words"))
-             .select("license_id", F.array_distinct(_hashed()).alias("template")).where(F.size("template") > 0)
-             .withColumn("class", _size_class(F.size("template"))))
-    rows = known.select("class", F.explode("template").alias("s")).distinct().limit(MAX_LISTED_SHINGLES + 1).collect()
-    classes = sorted({r["class"] for r in known.select("class").distinct().collect()})
-    texts = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words().alias("words"))
-             .select("doc_id", "text_key", _hashed().alias("shingles")))
-    # A text that shares no shingle with any template can't hold one. This is no filter, since
-    # Spark would move a filter below the shingles and hash them again for it.
-    listed = F.array(*(F.lit(s) for s in sorted({r["s"] for r in rows}))).cast("array<bigint>")
-    worth = F.arrays_overlap("shingles", listed) if len(rows) <= MAX_LISTED_SHINGLES else F.lit(True)
-
-    def windows(size_class: int) -> Column:
-        size = math.floor(GROWTH ** size_class + 1e-6)
-        step = max(1, math.floor(size * (GROWTH - 1)))
-        last = F.greatest(F.size("shingles") - size, F.lit(0))
-        # The last window starts at or after the last place where a template still fits.
-        starts = F.sequence(F.lit(0), last + step - 1, F.lit(step))
-        return F.transform(starts, lambda at: F.struct(
-            F.lit(size_class).alias("class"), at.alias("at"),
-            F.slice("shingles", at + 1, size + step - 1).alias("window")))
-
-    none = F.array().cast("array<struct<class:int,at:int,window:array<bigint>>>")
-    cut = texts.select("doc_id", "text_key", F.explode(
-        F.when(worth, F.concat(none, *map(windows, classes)))).alias("w")).select(
-        "doc_id", "text_key", "w.*")
-    banded = cut.where(F.size("window") > 0).select("*", F.explode(_bands(F.col("window"))).alias("b")).select(
-        "doc_id", "text_key", "class", "at", "window", "b.*")
-    sought = known.select("*", F.explode(_bands(F.col("template"))).alias("b")).select(
+             .select("license_id", F.array_distinct(F.transform(_places(), _shingle)).alias("template"))
+             .where(F.size("template") > 0).withColumn("class", _size_class(F.size("template"))))
+    sought = known.select("class", F.explode("template").alias("s")).distinct()
+    few = sought.select("s").distinct().limit(MAX_LISTED_SHINGLES + 1).collect()
+    least = known.groupBy("class").agg(F.min(F.size("template")).alias("least"))
+    places = _places()
+    if len(few) <= MAX_LISTED_SHINGLES:
+        places = F.filter(places, lambda at: _shingle(at).isin([r["s"] for r in few])) if few else F.array().cast("array<int>")
+        sought, known, least = F.broadcast(sought), F.broadcast(known), F.broadcast(least)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words().alias("words"))
+    hits = texts.select("doc_id", "text_key", F.explode(F.transform(places, lambda at: F.struct(
+        at.alias("at"), _shingle(at).alias("s")))).alias("hit")).select("doc_id", "text_key", "hit.*").join(sought, "s")
+
+    size = F.floor(F.pow(F.lit(GROWTH), "class") + 1e-6)
+    step = F.greatest(F.lit(1), F.floor(size * (GROWTH - 1)))
+    # Window w starts at w * step and is size + step - 1 long: a template fits wherever it starts before the next window.
+    first = F.greatest(F.lit(0), F.floor((F.col("at") - size + 1) / step))
+    windows = (hits.select("*", F.explode(F.sequence(first, F.floor(F.col("at") / step))).alias("window"))
+               .groupBy("doc_id", "text_key", "class", "window").agg(F.collect_set(F.struct("at", "s")).alias("hits"))
+               .join(least, "class").withColumn("shingles", F.array_distinct("hits.s"))
+               .where(F.size("shingles") >= CONTAINMENT * F.col("least")))
+    banded = windows.select("*", F.explode(_bands(F.col("shingles"))).alias("b")).select(
+        "doc_id", "text_key", "class", "window", "hits", "b.*")
+    bands = known.select("license_id", "template", "class", F.explode(_bands(F.col("template"))).alias("b")).select(
         "license_id", "template", "class", "b.*")
-    if len(rows) <= MAX_LISTED_SHINGLES:
-        sought = F.broadcast(sought)
-    share = F.size(F.array_intersect("template", "window")) / F.size("template")
-    found = banded.join(sought, ["class", "band", "value"]).withColumn("containment", share).where(
-        F.col("containment") >= CONTAINMENT)
-    best = F.max(F.struct("containment", (-F.col("at")).alias("before")))
-    return found.groupBy("doc_id", "text_key", "license_id").agg(best.alias("best")).select(
+    own = F.filter("hits", lambda hit: F.array_contains("template", hit["s"]))
+    found = (banded.join(bands, ["class", "band", "value"]).withColumn("own", own).select(
+        "doc_id", "text_key", "license_id", F.array_min("own.at").alias("start"),
+        (F.array_max("own.at") + SHINGLE).alias("end"),
+        (F.size(F.array_distinct("own.s")) / F.size("template")).alias("containment"))
+        .where(F.col("containment") >= CONTAINMENT).distinct())
+    best = F.max(F.struct("containment", (-F.col("start")).alias("before")))
+    return _best_at_each_place(found).groupBy("doc_id", "text_key", "license_id").agg(best.alias("best")).select(
         "doc_id", "license_id", (-F.col("best.before")).alias("start_word"), F.col("best.containment").alias("containment"))
 
 

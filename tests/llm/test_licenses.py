@@ -13,7 +13,7 @@ def test_finds_every_notice_at_any_place(table):
     templates = table(licenses.NOTICES, "license_id string, text string")
     docs = table(rows + clean + rows[:1], "doc_id long, text string, license_id string")
     got = licenses.find_licenses(docs, templates).collect()
-    assert {(r["doc_id"], r["license_id"]) for r in got} >= {(i, name) for i, _, name in rows}
+    assert {(r["doc_id"], r["license_id"]) for r in got} == {(i, name) for i, _, name in rows}
     assert min(r["doc_id"] for r in got) >= 0
     assert licenses.find_licenses(docs, templates.limit(0)).count() == 0
     assert licenses.find_licenses(docs.limit(0), templates).count() == 0
@@ -46,3 +46,36 @@ def test_standard_headers_name_their_own_licence(table):
     docs = table([(i, f"intro {text} outro") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
     got = licenses.find_licenses(docs, templates).collect()
     assert sorted((r["doc_id"], r["license_id"]) for r in got) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
+def test_equals_brute_force(table):
+    """Made-up notices of few words, so that many share shingles, with some words changed."""
+    rng = random.Random(8)
+    notices = [(f"L{i}", " ".join(f"t{rng.randrange(12)}" for _ in range(rng.randrange(5, 40)))) for i in range(12)]
+    notices.append(("sister", notices[3][1] + " extra"))
+    docs = []
+    for i in range(150):
+        words = rng.choice(notices)[1].split()
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = "changed"
+        docs.append((i, " ".join(["pad"] * rng.randrange(60) + words + ["pad"] * rng.randrange(60))))
+
+    def shingles(text):
+        words = text.split()
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    expected = set()
+    for i, text in docs:
+        own = set(shingles(text))
+        share = {name: len(own & set(shingles(t))) / len(set(shingles(t))) for name, t in notices}
+        best = max(share.values())
+        expected |= {(i, name, round(c, 6)) for name, c in share.items() if c == best >= licenses.CONTAINMENT}
+    got = licenses.find_licenses(table(docs, "doc_id long, text string"), table(notices, "license_id string, text string"))
+    assert {(r["doc_id"], r["license_id"], round(r["containment"], 6)) for r in got.collect()} == expected
+
+
+def test_very_long_text(table):
+    text = "word other " * 300_000 + "Released under the MIT License. " + "more " * 400_000
+    got = licenses.find_licenses(table([(1, text)], "doc_id long, text string"),
+                                 table(licenses.NOTICES, "license_id string, text string")).collect()
+    assert [(r["license_id"], r["start_word"]) for r in got] == [("MIT", 600_000)]
