@@ -337,16 +337,12 @@ def _holdout_trees(spark: SparkSession, data_dir: str, settings: TreeSettings) -
     train, valid = _holdout_split(spark, data_dir, settings.seed)
     cols = _feature_cols(train)
     train_s, valid_s = _prepare(train, [valid], cols)
-    path = _work_dir(spark, data_dir, "models/holdout-" + _tag(settings))
+    path = _work_dir(spark, data_dir, "models/holdout-" + settings.tag())
     if not is_complete(spark, path):
         write_version(fit_trees(rs.undersample(train_s, LABEL, KEYS, settings.seed), cols, settings, LABEL), path)
     return read_latest(spark, path), valid_s, cols
 
 
-def _tag(settings: TreeSettings) -> str:
-    return hashlib.sha1(repr(settings).encode()).hexdigest()[:10]
-
-
 def train_boosted_trees(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Boosted trees with the final settings on undersampled folds 1-2; scores of every fold-0 pair."""
     trees, valid, cols = _holdout_trees(spark, data_dir, settings)
@@ -474,7 +470,7 @@ class PurchaseModel:
 
 def final_model(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> PurchaseModel:
     """The saved model of these tables and settings; fitted and saved first if there is none."""
-    base = _work_dir(spark, data_dir, "models/final-" + _tag(settings))
+    base = _work_dir(spark, data_dir, "models/final-" + settings.tag())
     path = latest_version(spark, base, marker="trees/_SUCCESS")
     if path is None:
         tables = _staged(spark, data_dir)

@@ -145,12 +145,20 @@ def work_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/cartwise-work/{code_tag()}/{data_tag(spark, data_dir)}/{name}"
 
 
-def stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A stable folder for a stream's checkpoint and change log.
+#: Changes when stored stream state can't be read by newer code.
+STATE_VERSION = 2
 
-    Keyed by the code and the source folder only: the source grows while the
-    stream runs, and the stream resumes from here after a restart.
+
+def stream_dir(spark: SparkSession, data_dir: str, table: str, name: str) -> str:
+    """A stable folder for a job that keeps state while a table grows.
+
+    Keyed by the table's path and its oldest file, so the job resumes from here
+    when files have been added or the code has changed, but starts afresh on
+    other data.
     """
     import hashlib
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/cartwise-streams/{code_tag()}/{tag}/{name}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    oldest = min((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files if f.isFile() and f.getLen())
+    tag = hashlib.sha1(f"{path}:{oldest}".encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/cartwise-streams/v{STATE_VERSION}/{tag}/{name}"
