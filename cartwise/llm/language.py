@@ -155,7 +155,9 @@ class LanguageModels:
 
     @staticmethod
     def words(text: str | None) -> list[str]:
-        return _WORD.findall((text or "").lower())
+        """Words of the text; none if it has no letter, since signs such as ½ are in words but no letters."""
+        found = _WORD.findall((text or "").lower())
+        return found if any(c.isalpha() for word in found for c in word) else []
 
     def learn(self, words: set[str]) -> None:
         """Remembers what words cost; the memory is bounded and starts afresh when full."""
@@ -214,12 +216,14 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
     """
     labelled = docs.where(~held_out() & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     sample: dict[str, list[str]] = {language: [] for language in counts}
-    for language, count in counts.items():
-        own = labelled.where((F.col("lang") == language) & (draw < docs_per_language / count))
-        rows = own.select(F.coalesce("text", F.lit("")).alias("text")).limit(docs_per_language * 6 // 5)
-        sample[language] = [r["text"] for r in rows.toLocalIterator()]
+    if counts:
+        share = F.create_map(*[F.lit(v) for language, n in counts.items() for v in (language, docs_per_language / n)])
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+        rows = labelled.where(draw < F.element_at(share, F.col("lang"))).select("lang", F.coalesce("text", F.lit("")).alias("text"))
+        for language, text in rows.toLocalIterator():
+            if len(sample[language]) < docs_per_language * 6 // 5:
+                sample[language].append(text)
     return LanguageModels(sample)
 
 
@@ -244,6 +248,20 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return kept.mapInArrow(run, f"{fields}, {found}")
 
 
+def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """docs without those whose language the models reject; columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches):
+        for batch in batches:
+            texts = batch.column("text")
+            kept = [not rejected for at in range(0, len(texts), 200)
+                    for *_, rejected in shared.value.predict_all(texts.slice(at, 200).to_pylist())]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learnt from the labels of four fifths of them."""
     docs = read_documents(spark, data_dir, "doc_id", "text", "lang")

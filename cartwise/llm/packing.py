@@ -151,10 +151,11 @@ def packed_sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
     return parts.groupBy("sequence_id").agg(joined.alias("ids"))
 
 
-def place_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids."""
+def place_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document goes, with a checksum of its ids and, if asked for, the ids."""
     pieces = token_pieces(docs, load_tokenizer_file(TOKENIZER, tokenizer_dir))
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                           *(["ids"] if with_ids else []))
     return pack(materialize(narrow, "pieces"))
 
 

@@ -64,6 +64,15 @@ def test_odd_documents(table):
     got = [(r["lang_pred"], r["rejected"]) for r in language.identify(odd, models).collect()]
     assert got == [("und", True), ("und", True), ("b", False), (got[3][0], True), ("a", False)]
     assert language.identify(odd, language.fit_languages(odd.limit(0))).where("lang_pred = 'und'").count() == 5
+    named = odd.withColumnsRenamed({"lang": "lang_pred"}).selectExpr("*", "'no' AS rejected")
+    kept = language.drop_rejected(named, models)
+    assert kept.columns == named.columns and kept.where("doc_id < 3").isEmpty()
+    assert kept.where("doc_id = 5 OR doc_id IS NULL").collect() == named.where("doc_id = 5 OR doc_id IS NULL").collect()
+
+
+def test_signs_without_letters_have_no_language(table):
+    models = language.LanguageModels({"a": ["uvw wvu"] * 9, "b": ["xyz zyx"] * 9})
+    assert [found[0] for found in models.predict_all(["½ ² 3", "①②", "xyz ½"])] == ["und", "und", "b"]
 
 
 def test_without_labels_only_texts_without_letters_are_rejected():
