@@ -17,8 +17,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     If no document to learn from has a language, only those without letters go.
     """
-    found = language.identify(docs, language.fit_languages(docs))
-    return found.where(~F.col("rejected")).select(*docs.columns)
+    return language.drop_rejected(docs, language.fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Gives every piece of every document its place in a training sequence."""
-    return packing.place_documents(docs)
+    """The token ids of every piece of every document, with their place in a training sequence."""
+    return packing.place_documents(docs, with_ids=True)
 
 
 STAGES = [
