@@ -221,7 +221,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
         share = F.create_map(*[F.lit(v) for language, n in counts.items() for v in (language, docs_per_language / n)])
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
         rows = labelled.where(draw < F.element_at(share, F.col("lang"))).select("lang", F.coalesce("text", F.lit("")).alias("text"))
-        for language, text in rows.toLocalIterator():
+        for language, text in rows.collect():  # about docs_per_language rows a language
             if len(sample[language]) < docs_per_language * 6 // 5:
                 sample[language].append(text)
     return LanguageModels(sample)
