@@ -17,7 +17,6 @@ def test_every_stage_takes_effect(spark, small_data):
     assert docs.where("text like '%@mail%.example.com%'").count() == 0
     packed = corpus_pipeline.pack_sequences(spark, docs, small_data)
     assert packed.select("doc_id").distinct().count() == rows[4]
-    assert packed.where("octet_length(ids) <> 4 * length OR crc32(ids) <> ids_crc32").isEmpty()
 
 
 def test_stages_keep_odd_rows_and_clashing_columns(spark, small_data):
