@@ -86,17 +86,26 @@ def drop_at_exit(spark: SparkSession, path: str) -> None:
     files.delete(folder, False)
 
 
+#: Has Spark delete an execution's shuffle files when it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df, name: str = "table"):
     """Write df once as Parquet under the checkpoint root and read it back.
 
     Cuts lineage like `checkpoint()`, but in one job and with columnar files
     whose sizes the optimizer can see (for join planning). The files go when
-    the application ends.
+    the application ends, and those of the job's shuffles at once.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     drop_at_exit(spark, path)
-    df.write.parquet(path)
+    usual = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, usual)
     return spark.read.parquet(path)
 
 
