@@ -13,6 +13,7 @@ from ..operators import features as fe
 from ..operators import products as pr
 from ..operators.cleaning import clean_products, clean_purchases
 from ..operators.customers import enrich_customers as _enrich, median_birth_year as _median
+from ..operators.drift import feature_drift as _drift
 from ..operators.labels import DEFAULT_CUTOFF, derive_labels as _derive, history, view_count_scores
 from ..session import scratch_path
 from ..sources.export import read_predictions, write_predictions
@@ -230,6 +231,14 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.unionByName(predict)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pairs to score differ from those to learn from, for every base feature."""
+    t = load_tables(spark, data_dir)
+    model, _ = fe.fit_features(t.customers, clean_products(t.products), clean_purchases(t.purchases), t.product_views,
+                               t.labels_training, similarity=False)
+    return _drift(*(model.transform(pairs, None) for pairs in (t.labels_training, t.labels_predict)), fe.BASE_FEATURES)
+
+
 def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """View-count features of both label sets standardised with training statistics."""
     from ..operators.training import standardise

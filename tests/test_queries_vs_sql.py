@@ -2,10 +2,10 @@
 
 import pytest
 
-from cartwise.plans import audit, cleaning, evaluation, features, live, profiling, timeseries
+from cartwise.plans import audit, browsing, cleaning, evaluation, features, live, profiling, timeseries
 from conftest import assert_same_rows, data_dir, duck
 
-MODULES = [audit, cleaning, evaluation, features, live, profiling, timeseries]
+MODULES = [audit, browsing, cleaning, evaluation, features, live, profiling, timeseries]
 
 
 def _cases():
