@@ -48,7 +48,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     found = {r["size"]: r["count"] for r in grams.groupBy("size").count().collect()}
     grams = grams.select(F.xxhash64(*(F.get("gram", F.lit(k)) for k in range(window))).alias("gram_hash"), "gram",
                          "size", "items")
-    if sum(found.values()) <= MAX_BROADCAST_WINDOWS:
+    few = sum(found.values()) <= MAX_BROADCAST_WINDOWS
+    if few:
         grams = F.broadcast(grams)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words().alias("words"))
     places = texts.select("doc_id", "text_key", "words", F.posexplode("words").alias("at", "word"))
@@ -59,7 +60,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     else:
         places = places.withColumn("hash", F.explode(F.array_distinct(F.array(*hashes)) if hashes
                                                      else F.array().cast("array<long>")))
-    same = (F.col("hash") == F.col("gram_hash")) & (F.slice("words", F.col("at") + 1, F.col("size")) == F.col("gram"))
+    start = F.col("at") + 1
+    if not few:  # a shuffled row carries the words of its own window, not those of the whole text
+        places, start = places.withColumn("words", F.slice("words", start, window)), F.lit(1)
+    same = (F.col("hash") == F.col("gram_hash")) & (F.slice("words", start, F.col("size")) == F.col("gram"))
     hits = places.join(grams, same).select("doc_id", "text_key", "at", "size", "items")
     spans = F.array_sort(F.collect_set(F.struct("at", "size")))
     covered = F.aggregate(
