@@ -12,6 +12,7 @@ from cartwise.operators import features as fe
 from cartwise.operators.trees import TreeSettings
 from cartwise.plans import features, modelling
 from cartwise.sources.tables import TABLE_NAMES, load_tables
+from cartwise.sources.versioned import exists
 
 KEYS = ["customerId", "productId"]
 QUICK = TreeSettings(n_estimators=20, max_depth=4, learning_rate=0.1)
@@ -140,3 +141,21 @@ def test_report_lists_a_split_without_rows(spark):
     found = {(r["split"], r["metric"]): r["value"] for r in ev.metric_report(scored, splits=names).collect()}
     assert len(found) == 14 and found["valid", "mAP"] == 1.0 and found["valid", "accuracy"] == 1.0
     assert found["train", "mAP"] is found["train", "accuracy"] is None and found["train", "recall"] == 0.0
+
+
+def test_rows_joined_once_for_all_folds_are_those_of_a_fit_for_each(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    labels = t.labels_training.withColumn("fold", (F.col("customerId") % 3).cast("int"))
+    fit = lambda part: fe.fit_features(t.customers, t.products, t.purchases, t.product_views, part)
+    model, history = fit(labels)
+    together = model.transform_folds(labels, [0, 2], history, t.products, t.customers)
+    assert list(together) == [0, 2]
+    for fold, found in together.items():
+        alone, _ = fit(labels.where(F.col("fold") != fold))
+        assert rows(found.drop("fold")) == rows(alone.transform(labels))
+
+
+def test_only_the_folds_asked_for_are_built(spark):
+    found = modelling.fold_features(spark, data_dir("sf0.001"), seed=11, folds=[1])
+    assert {tuple(r) for r in found.select("fold", "role").distinct().collect()} == {(1, "train"), (1, "valid")}
+    assert not exists(spark, modelling._work_dir(spark, data_dir("sf0.001"), "fold-features-n3-s11-sim1/fold=0"))
