@@ -27,7 +27,7 @@ def feature_drift(train: DataFrame, predict: DataFrame, features: Sequence[str])
             "v.*", F.col("t").cast("long").alias("train"), (1 - F.col("t")).cast("long").alias("predict"))
 
     counts = materialize(long(train, 1).union(long(predict, 0)).where("value is not null").groupBy("feature", "value")
-                         .agg(F.sum("train").alias("train"), F.sum("predict").alias("predict")), "feature-values")
+                         .agg(F.sum("train").alias("train"), F.sum("predict").alias("predict")), "feature-values", keep_dealt=True)
     sides = ("train", "predict")
     totals = counts.groupBy("feature").agg(
         *[F.sum(s).alias(f"{s}_rows") for s in sides],

@@ -236,7 +236,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     model, _ = fe.fit_features(t.customers, clean_products(t.products), clean_purchases(t.purchases), t.product_views,
                                t.labels_training, similarity=False)
-    return _drift(*(model.transform(pairs, None) for pairs in (t.labels_training, t.labels_predict)), fe.BASE_FEATURES)
+    return _drift(*(model.transform(pairs, None, deal=True) for pairs in (t.labels_training, t.labels_predict)), fe.BASE_FEATURES)
 
 
 def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:

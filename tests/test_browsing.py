@@ -9,9 +9,10 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from cartwise.operators.drift import feature_drift
-from cartwise.operators.features import BASE_FEATURES
+from cartwise.operators.features import BASE_FEATURES, FeatureModel
 from cartwise.operators.trees import TreeSettings
 from cartwise.plans import browsing, features
+from cartwise.session import ALL_KEYS
 from cartwise.sources.tables import TABLE_NAMES
 
 QUICK = TreeSettings(n_estimators=40, max_depth=4, learning_rate=0.1)
@@ -75,3 +76,27 @@ def test_drift_of_equal_separate_and_missing_values(table):
     found = {r["feature"]: r for r in feature_drift(train, predict, train.columns).collect()}
     assert found["same"]["drift"] == 0 and found["apart"]["drift"] == 1 and found["apart"]["train_mean"] == pytest.approx(0.6)
     assert found["gone"]["train_mean"] == 0.5 and found["gone"]["predict_mean"] is found["gone"]["drift"] is None
+
+
+def test_dealt_rows_are_shuffled_once_for_all_tables_by_customer(spark, table):
+    model = FeatureModel({
+        "items": table([(1, "b", "t", 2.0)], "productId long, brand string, productType string, price double"),
+        "pairs": table([(1, 1, 5)], "customerId long, productId long, views long"),
+        "types": table([(1, "t", 6)], "customerId long, productType string, type_views long"),
+        "brands": table([(2, "b", 7)], "customerId long, brand string, brand_views long"),
+        "people": table([(1, 1980)], "customerId long, yearOfBirth int")}, 1980, 1, (), False)
+    pairs = table([(1, 1), (2, 1), (1, 9), (None, 1), (1, 1)], "customerId long, productId long")
+    names = ["customerId", "productId", "price", "views", "type_views", "brand_views", "yearOfBirth"]
+    settings = {ALL_KEYS: "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    usual = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        dealt = model._joined(pairs, deal=True).select(names)
+        plan = dealt._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(dealt.collect(), key=str)
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    assert plan.count("Exchange hashpartitioning") == 7  # the rows by product and by customer, and each of five tables
+    assert rows == sorted(model._joined(pairs).select(names).collect(), key=str) and len(rows) == 5
